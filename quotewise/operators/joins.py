@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is sent whole to every task. Lookup tables
+# such as subscriptions stay far below it; anything larger is shuffled.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+
+    The row count is measured (a cheap job on a small table), so a lookup
+    table that grows past the bound falls back to a shuffle join instead of
+    exhausting executor memory.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
