@@ -78,7 +78,7 @@ def quarantine_reason(value: Column | str = "value") -> Column:
         & F.schema_of_variant(v).startswith("OBJECT")
         & text.rlike(_ENDS_AT_BRACE)
     )
-    has_timestamp = _is_integer(_type_of(v, "timestamp"))
+    has_timestamp = F.coalesce(_is_integer(_type_of(v, "timestamp")), F.lit(False))
 
     bad = []
     for key in _STRING_FIELDS:
@@ -101,7 +101,7 @@ def quarantine_reason(value: Column | str = "value") -> Column:
 
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
-        .when(~is_object, F.lit(NOT_OBJECT))
+        .when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_OBJECT))
         .when(~has_timestamp, F.lit(NO_TIMESTAMP))
-        .when(any_bad, F.lit(BAD_FIELD))
+        .when(F.coalesce(any_bad, F.lit(False)), F.lit(BAD_FIELD))
     )

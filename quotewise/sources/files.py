@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +33,23 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, stores and intermediate tables of the jobs live
-    under it, so every executor and a restarted driver see them.
+    under it, so every executor and a restarted driver see them. Only a
+    local-mode session without the setting gets a fresh temporary folder
+    (then registered as its checkpoint folder); a cluster session without it
+    is an error, since a node-local folder would not survive the loss of
+    that node.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder that every node of the cluster can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: set it to a folder that every node of the cluster can reach"
+            )
+        root = tempfile.mkdtemp(prefix="quotewise-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
