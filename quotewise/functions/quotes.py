@@ -122,7 +122,18 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_seconds(_col(ts)), SECONDS_PER_DAY).cast("int"))
 
 
-def quote_json(cols: Iterable[Column | str] | None = None) -> Column:
-    """One JSON object with the ten quote keys; NULL fields are written as null."""
-    members = [_col(c) for c in (cols or QUOTE_SCHEMA.fieldNames())]
-    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+def quote_json() -> Column:
+    """The ten quote columns as one JSON object; NULL fields are written as null.
+
+    Non-finite prices are written as the bare tokens ``NaN``, ``Infinity`` and
+    ``-Infinity`` (read back as numbers by Spark and most JSON readers)
+    rather than as quoted strings, so parsing the text with the quote schema
+    returns the row exactly. Only rows holding such a price are rewritten.
+    """
+    text = F.to_json(F.struct(*[F.col(n) for n in QUOTE_SCHEMA.fieldNames()]), {"ignoreNullFields": "false"})
+    non_finite = F.lit(False)
+    for name in _PRICE_FIELDS:
+        p = F.col(name)
+        non_finite = non_finite | F.coalesce(F.isnan(p) | (F.abs(p) == F.lit(float("inf"))), F.lit(False))
+    bare = F.regexp_replace(text, r'"(bid_price|ask_price)":"(NaN|Infinity|-Infinity)"', '"$1":$2')
+    return F.when(non_finite, bare).otherwise(text)

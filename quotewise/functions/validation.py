@@ -27,7 +27,8 @@ _SIZE_FIELDS = ("bid_size", "ask_size")
 # A bare NaN or Infinity token in value position. The VARIANT parser follows
 # strict JSON and rejects these, while quote prices allow them; they are read
 # as a fraction instead, which keeps their type class (a non-integer number).
-_NON_FINITE_TOKEN = r"(?<=[\[:,][ \t\r\n]{0,64})(-?Infinity|NaN)(?=[ \t\r\n]*[,\]}])"
+_NON_FINITE_TOKEN = r"(?<lead>[\[:,][ \t\r\n]*)(?:-?Infinity|NaN)(?=[ \t\r\n]*[,\]}])"
+_NON_FINITE_AS_FRACTION = "${lead}0.5"
 # JSON text of one object ends at its closing brace; anything after it is extra data.
 _ENDS_AT_BRACE = r"\}[ \t\r\n]*$"
 
@@ -54,11 +55,11 @@ def parsed_variant(value: Column | str = "value") -> Column:
     """The message text as VARIANT, NULL when it is not JSON. NaN is accepted."""
     text = payload_text(_col(value))
     strict = F.try_parse_json(text)
-    lenient = F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, "0.5"))
+    lenient = F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_AS_FRACTION))
     return F.coalesce(strict, lenient)
 
 
-def quarantine_reason(value: Column | str = "value") -> Column:
+def quarantine_reason(value: Column | str = "value", variant: Column | None = None) -> Column:
     """The first reason a message value cannot give a usable quote, else NULL.
 
     * ``null_value``: the record has no value.
@@ -68,10 +69,13 @@ def quarantine_reason(value: Column | str = "value") -> Column:
       exchanges and tape; numbers (NaN allowed) for prices; integers within
       32 bits for sizes; an array of strings for conditions. JSON null is
       always allowed and unknown keys are ignored. Keys are case-sensitive.
+
+    ``variant`` may pass the value already parsed by :func:`parsed_variant`;
+    the checks refer to it a dozen times, so a plan should compute it once.
     """
     value = _col(value)
     text = payload_text(value)
-    v = parsed_variant(value)
+    v = parsed_variant(value) if variant is None else variant
     is_object = (
         F.is_valid_utf8(text)
         & v.isNotNull()

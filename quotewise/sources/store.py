@@ -1,10 +1,12 @@
 """The time-series store: spread points kept as Parquet, partitioned by day.
 
-Layout: ``<path>/day=YYYY-MM-DD/batch_id=N/part-*.parquet``. A write of batch
-``N`` replaces exactly the ``batch_id=N`` partitions it touches (dynamic
-partition overwrite), so replaying a micro-batch after a failure leaves the
-store unchanged. Readers resolve versions: the largest ``batch_id`` of a
-point wins. Time-range reads prune whole days.
+Layout: ``<path>/day=YYYY-MM-DD/part-*.parquet``. Every write appends point
+versions, each row carrying the ``batch_id`` that wrote it; readers resolve
+versions, the largest ``batch_id`` of a point winning. A micro-batch replayed
+after a failure appends exact copies of rows already stored, which resolve to
+the same current table, so the store as read is unchanged. Time-range reads
+prune whole days. :meth:`PointStore.compact` rewrites the current points into
+a fresh store when old versions pile up.
 
 One store belongs to one writer sequence of batch ids (one stream
 checkpoint, or batch upserts that take the next id); do not point two
@@ -24,10 +26,7 @@ from quotewise.functions.quotes import utc_day
 from quotewise.operators.store import as_utc, changed_points, resolve_versions, retention_cut, time_bounds
 from quotewise.schema import POINT_SCHEMA, VERSION_SCHEMA
 
-_STORED_SCHEMA = T.StructType(
-    [f for f in VERSION_SCHEMA.fields if f.name != "batch_id"]
-    + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
-)
+_STORED_SCHEMA = T.StructType(list(VERSION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
 POINT_COLUMNS = tuple(POINT_SCHEMA.fieldNames())
 VERSION_COLUMNS = tuple(VERSION_SCHEMA.fieldNames())
 
@@ -42,18 +41,9 @@ class PointStore:
     # Writing -----------------------------------------------------------
 
     def write_versions(self, versions: DataFrame) -> None:
-        """Store rows that already carry their ``batch_id``.
-
-        Each ``(day, batch_id)`` partition written is replaced as a whole, so
-        writing the same batch again is idempotent.
-        """
+        """Append rows that already carry their ``batch_id``, into their UTC day."""
         rows = versions.select(*VERSION_COLUMNS).withColumn("day", utc_day("time"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id")
-            .parquet(self.path)
-        )
+        rows.write.mode("append").partitionBy("day").parquet(self.path)
 
     def write_batch(self, points: DataFrame, batch_id: int) -> None:
         """Store the points of one micro-batch as versions of ``batch_id``."""
@@ -127,6 +117,12 @@ class PointStore:
             versions = versions.where(F.col("measurement") == F.lit(measurement))
         return resolve_versions(versions)
 
+    def compact(self, path: str) -> "PointStore":
+        """Write the current points, one version each, to a new store at ``path``."""
+        target = PointStore(self.spark, path)
+        target.write_versions(self.current())
+        return target
+
     def retained(self, as_of: dt.datetime | str, keep_days: int, measurement: str | None = None) -> DataFrame:
         """Current points not older than ``keep_days`` before ``as_of``."""
         return self.current(start=retention_cut(as_of, keep_days), measurement=measurement)

@@ -1,0 +1,72 @@
+"""Every job with a reference SQL statement gives the same rows as DuckDB."""
+
+import pytest
+
+from quotewise.plans import batch, reference_sql, streams
+from tests.compare import assert_matches_sql, duck
+
+CASES = {
+    "payload_decode": (batch.payload_decode, reference_sql.PAYLOAD_DECODE),
+    "quote_json_parse": (batch.quote_json_parse, reference_sql.QUOTE_JSON_PARSE),
+    "quote_flatten": (batch.quote_flatten, reference_sql.QUOTE_FLATTEN),
+    "event_time": (batch.event_time, reference_sql.EVENT_TIME_OF_MESSAGES),
+    "message_quarantine": (batch.message_quarantine, reference_sql.MESSAGE_QUARANTINE),
+    "quote_decode": (batch.quote_decode, reference_sql.QUOTE_DECODE),
+    "quote_capture_load": (batch.quote_capture_load, reference_sql.QUOTE_CAPTURE_LOAD),
+    "quote_spread": (batch.quote_spread, reference_sql.QUOTE_SPREAD),
+    "spread_ticks": (batch.spread_ticks, reference_sql.SPREAD_TICKS),
+    "tumbling_window": (batch.tumbling_window, reference_sql.TUMBLING_WINDOW),
+    "spread_stats": (batch.spread_stats, reference_sql.SPREAD_STATS),
+    "min_spread": (batch.min_spread, reference_sql.MIN_SPREAD),
+    "max_spread": (batch.max_spread, reference_sql.MAX_SPREAD),
+    "avg_spread": (batch.avg_spread, reference_sql.AVG_SPREAD),
+    "sample_size": (batch.sample_size, reference_sql.SAMPLE_SIZE),
+    "spread_stats_minute": (batch.spread_stats_minute, reference_sql.SPREAD_STATS_MINUTE),
+    "spread_stats_by_symbol": (batch.spread_stats_by_symbol, reference_sql.SPREAD_STATS_BY_SYMBOL),
+    "spread_stats_from_captures": (batch.spread_stats_from_captures, reference_sql.SPREAD_STATS_FROM_CAPTURES),
+    "metric_points": (batch.metric_points, reference_sql.METRIC_POINTS),
+    "symbol_subscription": (batch.symbol_subscription, reference_sql.SYMBOL_SUBSCRIPTION),
+    "topic_publish": (batch.topic_publish, reference_sql.TOPIC_PUBLISH),
+    "subscribed_symbol_points": (batch.subscribed_symbol_points, reference_sql.SUBSCRIBED_SYMBOL_POINTS),
+    "timeseries_upsert": (batch.timeseries_upsert, reference_sql.TIMESERIES_UPSERT),
+    "retention": (batch.retention, reference_sql.RETENTION),
+    "spread_backfill": (batch.spread_backfill, reference_sql.SPREAD_BACKFILL),
+    "metric_select": (batch.metric_select, reference_sql.METRIC_SELECT),
+    "moving_average": (batch.moving_average, reference_sql.MOVING_AVERAGE),
+    "series_downsample": (batch.series_downsample, reference_sql.SERIES_DOWNSAMPLE),
+    "spread_dashboard": (batch.spread_dashboard, reference_sql.SPREAD_DASHBOARD),
+    "topic_stream_source": (streams.topic_stream_source, reference_sql.TOPIC_STREAM_SOURCE),
+    "complete_mode_stats": (streams.complete_mode_stats, reference_sql.COMPLETE_MODE_STATS),
+    "update_mode_stats": (streams.update_mode_stats, reference_sql.UPDATE_MODE_STATS),
+    "watermark": (streams.watermark, reference_sql.WATERMARK),
+    "spread_stream_store": (streams.spread_stream_store, reference_sql.SPREAD_STREAM_STORE),
+    "moving_average_stream": (streams.moving_average_stream, reference_sql.MOVING_AVERAGE_STREAM),
+}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    path = f"{data_root}/{request.param}"
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference(spark, dataset, name):
+    path, con = dataset
+    job, sql = CASES[name]
+    assert_matches_sql(job(spark, path), con, sql, name)
+
+
+def test_microbatch_sink_logs_each_record_once(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    log = streams.microbatch_sink(spark, path)
+    keys = [(r.topic, r.partition, r.offset) for r in log.collect()]
+    assert len(keys) == len(set(keys)) == tables_count(spark, path)
+    ids = sorted({r.batch_id for r in log.collect()})
+    assert ids == list(range(len(ids)))
+
+
+def tables_count(spark, path):
+    from quotewise.sources import tables
+
+    return tables.read_messages(spark, path).count()
