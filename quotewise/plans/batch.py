@@ -62,7 +62,8 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that cannot give a usable quote, with their reason."""
-    return msg.message_quarantine(tables.read_messages(spark, data_dir))
+    # Validation parses every value into a VARIANT: worth spreading a small scan out.
+    return msg.message_quarantine(tables.read_table(spark, data_dir, tables.QUOTE_MESSAGES, balance=True))
 
 
 def quote_decode(spark: SparkSession, data_dir: str) -> DataFrame:

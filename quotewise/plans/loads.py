@@ -14,6 +14,8 @@ from quotewise.functions.quotes import event_time, quote_json
 from quotewise.operators import messages as msg
 from quotewise.operators.subscriptions import symbol_subscription
 from quotewise.schema import DEFAULT_TOPIC, QUOTE_FIELDS
+from quotewise.sources.files import rebalanced_for_write
+from quotewise.sources.tables import spread_out
 from quotewise.sources.topic import publish, publish_stream
 from quotewise.streaming.sink import batch_table_writer, run_to_end
 
@@ -32,7 +34,7 @@ def decode_topic_to_tables(messages: DataFrame, out: str, checkpoint: str | None
     write_quarantine = batch_table_writer(quarantine_path)
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_out(batch).persist()
         try:
             write_quotes(msg.with_event_day(msg.decode_quotes(batch)), batch_id)
             write_quarantine(msg.message_quarantine(batch), batch_id)
@@ -52,7 +54,7 @@ def load_captures_to_tables(captures: DataFrame, out: str) -> tuple[str, str]:
     quotes_path, quarantine_path = f"{out}/quotes", f"{out}/quarantine"
     rows = captures.select(*QUOTE_FIELDS)
     typed = msg.with_event_day(rows.where(F.col("timestamp").isNotNull()).withColumn("event_time", event_time("timestamp")))
-    typed.write.mode("overwrite").partitionBy("event_day").parquet(quotes_path)
+    rebalanced_for_write(typed, "event_day").write.mode("overwrite").partitionBy("event_day").parquet(quotes_path)
     rows.where(F.col("timestamp").isNull()).write.mode("overwrite").parquet(quarantine_path)
     return quotes_path, quarantine_path
 

@@ -29,6 +29,16 @@ def read_files_stream(
     return reader.parquet(folder)
 
 
+def rebalanced_for_write(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """``df`` shuffled so each output partition value is written by few tasks.
+
+    Uses the ``rebalance`` hint: adaptive execution coalesces small shuffle
+    partitions (few files per folder instead of one per task and folder) and
+    splits a skewed value, such as a hot day, over several tasks.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from quotewise.functions.quotes import utc_day
 from quotewise.operators.store import as_utc, changed_points, resolve_versions, retention_cut, time_bounds
 from quotewise.schema import POINT_SCHEMA, VERSION_SCHEMA
+from quotewise.sources.files import rebalanced_for_write
 
 _STORED_SCHEMA = T.StructType(list(VERSION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
 POINT_COLUMNS = tuple(POINT_SCHEMA.fieldNames())
@@ -43,7 +44,7 @@ class PointStore:
     def write_versions(self, versions: DataFrame) -> None:
         """Append rows that already carry their ``batch_id``, into their UTC day."""
         rows = versions.select(*VERSION_COLUMNS).withColumn("day", utc_day("time"))
-        rows.write.mode("append").partitionBy("day").parquet(self.path)
+        rebalanced_for_write(rows, "day").write.mode("append").partitionBy("day").parquet(self.path)
 
     def write_batch(self, points: DataFrame, batch_id: int) -> None:
         """Store the points of one micro-batch as versions of ``batch_id``."""
@@ -57,20 +58,25 @@ class PointStore:
         finds nothing changed and writes nothing. Returns the batch id
         written, or None.
         """
-        points = points.select(*POINT_COLUMNS)
-        bounds = time_bounds(points)
-        if bounds is None:
-            return None
-        current = self.current(start=bounds[0], stop=bounds[1], inclusive_stop=True).select(*POINT_COLUMNS)
-        changed = changed_points(points, current).persist()
+        # Points are aggregates, small next to their input; keep them for the
+        # several passes below instead of recomputing them.
+        points = points.select(*POINT_COLUMNS).persist()
+        changed = None
         try:
+            bounds = time_bounds(points)
+            if bounds is None:
+                return None
+            current = self.current(start=bounds[0], stop=bounds[1], inclusive_stop=True).select(*POINT_COLUMNS)
+            changed = changed_points(points, current).persist()
             if changed.isEmpty():
                 return None
             batch_id = self.next_batch_id()
             self.write_batch(changed, batch_id)
             return batch_id
         finally:
-            changed.unpersist()
+            if changed is not None:
+                changed.unpersist()
+            points.unpersist()
 
     def next_batch_id(self) -> int:
         """One more than the largest batch id stored; 0 for an empty store."""

@@ -35,13 +35,34 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{table_file(name)}"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` of the dataset folder ``base`` with its fixed schema."""
+def spread_out(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` tasks when its scan gives fewer.
+
+    A Parquet file is split by row groups, so a small table written as one
+    row group is scanned by a single task, which then also does all the JSON
+    parsing downstream. Large inputs already have many splits and are
+    returned unchanged. The default minimum is the cluster's default
+    parallelism.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def read_table(spark: SparkSession, base: str, name: str, balance: bool = False) -> DataFrame:
+    """Read table ``name`` of the dataset folder ``base`` with its fixed schema.
+
+    With ``balance`` a scan that yields fewer tasks than the cluster's
+    parallelism is spread out (see :func:`spread_out`).
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    return spread_out(df) if balance else df
 
 
 def read_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotewise.sources.files import rebalanced_for_write
+
 BatchFunction = Callable[[DataFrame, int], None]
 
 
@@ -66,7 +68,7 @@ def batch_table_writer(path: str, partition_cols: tuple[str, ...] = ()) -> Batch
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        rows = rebalanced_for_write(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), *partition_cols)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
