@@ -26,10 +26,19 @@ def resolve_versions(versions: DataFrame, key: Sequence[str] = POINT_KEY, versio
     Versions with equal key and ``version_col`` are copies and count once.
     Older versions never show through, even when the newest holds NULL or
     NaN metrics. Input order does not matter.
+
+    Each column is taken with its own ``max_by(column, version)``: since all
+    versions of a key with the newest version are copies, the columns come
+    from one row, and fixed-width buffers let Spark use a hash aggregate
+    with a partial step rather than sorting every version.
     """
-    values = [c for c in versions.columns if c not in key]
-    newest = versions.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(version_col)).alias("_v"))
-    return newest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+    values = [c for c in versions.columns if c not in key and c != version_col]
+    version = F.col(version_col)
+    newest = versions.groupBy(*key).agg(
+        *[F.max_by(F.col(c), version).alias(c) for c in values],
+        F.max(version).alias(version_col),
+    )
+    return newest.select(*key, *[c for c in versions.columns if c not in key])
 
 
 def as_utc(ts: dt.datetime | str) -> dt.datetime:
