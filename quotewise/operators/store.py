@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.schema import DEFAULT_RETENTION_DAYS, METRICS
+from quotewise.schema import DEFAULT_RETENTION_DAYS
 
 POINT_KEY = ("measurement", "time")
 
@@ -103,7 +103,3 @@ def changed_points(new: DataFrame, current: DataFrame) -> DataFrame:
     c_ = current.select(*[F.col(c).alias(f"_c_{c}") for c in cols])
     cond = [F.col(f"_n_{c}").eqNullSafe(F.col(f"_c_{c}")) for c in cols]
     return n.join(c_, on=cond, how="left_anti").select(*[F.col(f"_n_{c}").alias(c) for c in cols])
-
-
-def metric_fields() -> tuple[str, ...]:
-    return METRICS

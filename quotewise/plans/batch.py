@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.functions.quotes import quote_json
+from quotewise.functions import quotes as fq
 from quotewise.operators import messages as msg
 from quotewise.operators import points as pts
 from quotewise.operators import series as ser
@@ -29,9 +29,6 @@ from quotewise.sources.topic import publish, read_topic
 # The reporting date the read-side jobs of a dataset are run for.
 REPORT_AS_OF = "2026-03-16T00:00:00+00:00"
 
-STATS_COLUMNS = ("window_start", "min_spread", "max_spread", "avg_spread", "sample_size")
-
-
 # Decoding -----------------------------------------------------------------
 
 
@@ -56,7 +53,7 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(
         *msg.RECORD_KEY,
         F.col("timestamp").alias("timestamp_ns"),
-        msg.event_time(F.col("timestamp")).alias("event_time"),
+        fq.event_time(F.col("timestamp")).alias("event_time"),
     )
 
 
@@ -160,7 +157,7 @@ def symbol_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured quote as one JSON object text, NULL fields written as null."""
-    return tables.read_captures(spark, data_dir).select(quote_json().alias("value"))
+    return tables.read_captures(spark, data_dir).select(fq.quote_json().alias("value"))
 
 
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ SMOOTHED_SCHEMA = T.StructType(
 )
 
 
-def _window_smoother(spark: SparkSession, points: PointStore, output: str, period_seconds: int, measurement: str):
+def _window_smoother(points: PointStore, output: str, period_seconds: int, measurement: str):
     """The batch function of :func:`moving_average_stream`."""
     period = period_seconds
     write_output = batch_table_writer(output)
@@ -129,10 +129,9 @@ def moving_average_stream(
     replaces the older one in every window. Windows that lose their last
     entry of a field are recorded as absent.
     """
-    spark = versions.sparkSession
     mine = versions.where(F.col("measurement") == F.lit(measurement))
     newest = resolve_versions(mine)
-    fn = _window_smoother(spark, points, output, period_seconds, measurement)
+    fn = _window_smoother(points, output, period_seconds, measurement)
     return start_stream(newest, fn, checkpoint, output_mode="update", trigger=trigger)
 
 

@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from quotewise.operators.messages import message_quarantine, payload_decode, quote_flatten, quote_json_parse
 from tests.helpers import T0_NS, messages
 

@@ -9,7 +9,7 @@ from quotewise.operators.messages import quote_flatten
 from quotewise.operators.subscriptions import symbol_subscription
 from quotewise.plans.loads import relay_messages
 from quotewise.sources.topic import publish, read_topic
-from tests.compare import assert_same_rows, spark_rows
+from tests.compare import spark_rows
 from tests.helpers import captures, messages
 
 # Made-up captured quotes, with NULLs, NaN, an empty list, repeats and odd symbols.

@@ -101,3 +101,28 @@ def test_store_job_survives_restart(spark, scratch):
     # Replaying a batch appends copies that resolve to the same store.
     store.write_batch(current.limit(2), 0)
     assert_same_rows(spark_rows(store.current().drop("batch_id")), spark_rows(current), "replay")
+
+
+def test_topic_source_resumes_after_last_consumed_record(spark, scratch):
+    from quotewise.streaming.sink import batch_table_writer, read_batch_table, run_to_end
+    from quotewise.plans.streams import BATCH_LOG_SCHEMA
+
+    topic, log, checkpoint = (os.path.join(scratch, n) for n in ("topic", "log", "ck"))
+    _stage(spark, topic, BATCHES[:3])
+
+    def run():
+        stream = read_topic(spark, path=topic, max_per_trigger=1).select("topic", "partition", "offset")
+        run_to_end(stream, batch_table_writer(log), checkpoint)
+
+    run()
+    _stage_later = BATCHES[3:]
+    for i, batch in enumerate(_stage_later, start=3):
+        values = [quote_text(1.0, 1.0 + s, None if t is None else T0_NS + int(round(t * 1e9))) for t, s in batch]
+        messages(spark, values, partition=i).coalesce(1).write.mode("append").parquet(topic)
+    run()
+    rows = read_batch_table(spark, log, BATCH_LOG_SCHEMA).collect()
+    keys = [(r.partition, r.offset) for r in rows]
+    assert len(keys) == len(set(keys)) == sum(len(b) for b in BATCHES)
+    # One file per trigger: batch ids 0..4 without gaps, each partition in its own batch.
+    assert sorted({r.batch_id for r in rows}) == [0, 1, 2, 3, 4]
+    assert all(r.batch_id == r.partition for r in rows)
