@@ -1,17 +1,22 @@
 """Validation of topic messages: why a record cannot give a usable quote.
 
-The checks run on Spark's VARIANT type, which keeps the JSON type of every
-value (string, integer, decimal, double, boolean, array, object, null), so a
-quoted number or a string in place of a list is told apart from a real one
-without leaving the JVM.
+The message is parsed once with every quote field typed VARIANT and a
+corrupt-record column. Since a VARIANT field accepts any JSON value, the
+parse itself only fails on text that is not one JSON object; the VARIANT of
+each field then tells its JSON type (string, integer, decimal, double,
+boolean, array, object or null), so a quoted number or a string in place of
+a list is told apart from the real thing without leaving the JVM. The
+reader accepts NaN and Infinity as numbers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotewise.functions.quotes import _col, payload_text
+from quotewise.schema import QUOTE_FIELDS
 
 # Reasons, in the order they are tested; the first that applies is reported.
 NULL_VALUE = "null_value"
@@ -23,19 +28,24 @@ REASONS = (NULL_VALUE, NOT_OBJECT, NO_TIMESTAMP, BAD_FIELD)
 _STRING_FIELDS = ("symbol", "bid_exchange", "ask_exchange", "tape")
 _PRICE_FIELDS = ("bid_price", "ask_price")
 _SIZE_FIELDS = ("bid_size", "ask_size")
+_CORRUPT = "_corrupt_record"
 
-# A bare NaN or Infinity token in value position. The VARIANT parser follows
-# strict JSON and rejects these, while quote prices allow them; they are read
-# as a fraction instead, which keeps their type class (a non-integer number).
-_NON_FINITE_TOKEN = r"(?<lead>[\[:,][ \t\r\n]*)(?:-?Infinity|NaN)(?=[ \t\r\n]*[,\]}])"
-_NON_FINITE_AS_FRACTION = "${lead}0.5"
 # JSON text of one object ends at its closing brace; anything after it is extra data.
 _ENDS_AT_BRACE = r"\}[ \t\r\n]*$"
 
+TYPED_SCHEMA = T.StructType(
+    [T.StructField(f, T.VariantType()) for f in QUOTE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
+)
 
-def _type_of(v: Column, key: str) -> Column:
-    """VARIANT type name of ``key``; NULL when the key is absent, VOID for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
+
+def typed_fields(value: Column | str = "value") -> Column:
+    """The quote fields of a message as VARIANTs, plus ``_corrupt_record`` for text that is no JSON object."""
+    return F.from_json(payload_text(_col(value)), TYPED_SCHEMA)
+
+
+def _type_of(field: Column) -> Column:
+    """VARIANT type name; NULL when the key is absent, VOID for JSON null."""
+    return F.schema_of_variant(field)
 
 
 def _absent_or_null(t: Column) -> Column:
@@ -51,15 +61,7 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def parsed_variant(value: Column | str = "value") -> Column:
-    """The message text as VARIANT, NULL when it is not JSON. NaN is accepted."""
-    text = payload_text(_col(value))
-    strict = F.try_parse_json(text)
-    lenient = F.try_parse_json(F.regexp_replace(text, _NON_FINITE_TOKEN, _NON_FINITE_AS_FRACTION))
-    return F.coalesce(strict, lenient)
-
-
-def quarantine_reason(value: Column | str = "value", variant: Column | None = None) -> Column:
+def quarantine_reason(value: Column | str = "value", fields: Column | None = None) -> Column:
     """The first reason a message value cannot give a usable quote, else NULL.
 
     * ``null_value``: the record has no value.
@@ -70,42 +72,43 @@ def quarantine_reason(value: Column | str = "value", variant: Column | None = No
       32 bits for sizes; an array of strings for conditions. JSON null is
       always allowed and unknown keys are ignored. Keys are case-sensitive.
 
-    ``variant`` may pass the value already parsed by :func:`parsed_variant`;
-    the checks refer to it a dozen times, so a plan should compute it once.
+    ``fields`` may pass the value already parsed by :func:`typed_fields`;
+    the checks read it a dozen times, so a plan should compute it once.
     """
     value = _col(value)
     text = payload_text(value)
-    v = parsed_variant(value) if variant is None else variant
+    q = typed_fields(value) if fields is None else fields
     is_object = (
         F.is_valid_utf8(text)
-        & v.isNotNull()
-        & F.schema_of_variant(v).startswith("OBJECT")
+        & q.isNotNull()
+        & q.getField(_CORRUPT).isNull()
         & text.rlike(_ENDS_AT_BRACE)
     )
-    has_timestamp = F.coalesce(_is_integer(_type_of(v, "timestamp")), F.lit(False))
+    has_timestamp = _is_integer(_type_of(q.getField("timestamp")))
 
-    bad = []
+    checks = []
     for key in _STRING_FIELDS:
-        t = _type_of(v, key)
-        bad.append(~(_absent_or_null(t) | (t == F.lit("STRING"))))
+        t = _type_of(q.getField(key))
+        checks.append(_absent_or_null(t) | (t == F.lit("STRING")))
     for key in _PRICE_FIELDS:
-        t = _type_of(v, key)
-        bad.append(~(_absent_or_null(t) | _is_number(t)))
+        t = _type_of(q.getField(key))
+        checks.append(_absent_or_null(t) | _is_number(t))
     for key in _SIZE_FIELDS:
-        t = _type_of(v, key)
-        fits = F.try_variant_get(v, f"$.{key}", "int").isNotNull()
-        bad.append(~(_absent_or_null(t) | (_is_integer(t) & fits)))
-    t = _type_of(v, "conditions")
-    elements = F.try_variant_get(v, "$.conditions", "array<variant>")
+        t = _type_of(q.getField(key))
+        fits = F.try_variant_get(q.getField(key), "$", "int").isNotNull()
+        checks.append(_absent_or_null(t) | (_is_integer(t) & fits))
+    conditions = q.getField("conditions")
+    t = _type_of(conditions)
+    elements = F.try_variant_get(conditions, "$", "array<variant>")
     strings_only = ~F.exists(elements, lambda x: F.coalesce(F.schema_of_variant(x), F.lit("VOID")) != "STRING")
-    bad.append(~(_absent_or_null(t) | (t.startswith("ARRAY") & strings_only)))
-    any_bad = bad[0]
-    for b in bad[1:]:
-        any_bad = any_bad | b
+    checks.append(_absent_or_null(t) | (t.startswith("ARRAY") & strings_only))
+    all_ok = checks[0]
+    for c in checks[1:]:
+        all_ok = all_ok & c
 
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_OBJECT))
-        .when(~has_timestamp, F.lit(NO_TIMESTAMP))
-        .when(F.coalesce(any_bad, F.lit(False)), F.lit(BAD_FIELD))
+        .when(~F.coalesce(has_timestamp, F.lit(False)), F.lit(NO_TIMESTAMP))
+        .when(~F.coalesce(all_ok, F.lit(False)), F.lit(BAD_FIELD))
     )

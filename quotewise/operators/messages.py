@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewise.functions.quotes import event_time, parse_quote, payload_text, quote_schema, strict_price, utc_day
-from quotewise.functions.validation import parsed_variant, quarantine_reason
+from quotewise.functions.validation import quarantine_reason, typed_fields
 from quotewise.schema import QUOTE_FIELDS
 
 RECORD_KEY = ("topic", "partition", "offset")
@@ -84,6 +84,6 @@ def message_quarantine(messages: DataFrame) -> DataFrame:
     """
     # The parsed value is produced by a generator so that it is computed once
     # and not re-evaluated by each of the checks that read it.
-    parsed = messages.select(*RECORD_KEY, "value", F.inline(F.array(F.struct(parsed_variant("value").alias("_v")))))
-    reasons = parsed.select(*RECORD_KEY, quarantine_reason("value", F.col("_v")).alias("reason"))
+    parsed = messages.select(*RECORD_KEY, "value", F.inline(F.array(F.struct(typed_fields("value").alias("_t")))))
+    reasons = parsed.select(*RECORD_KEY, quarantine_reason("value", F.col("_t")).alias("reason"))
     return reasons.where(F.col("reason").isNotNull())
