@@ -54,6 +54,22 @@ def quote_schema(fields: Iterable[str] | None = None) -> T.StructType:
     return T.StructType([f for f in QUOTE_SCHEMA.fields if f.name in wanted])
 
 
+# JSON text of one object ends at its closing brace; anything after it is extra data.
+ENDS_AT_BRACE = r"\}[ \t\r\n]*$"
+
+
+def one_object_text(text: Column | str) -> Column:
+    """True when ``text`` is valid UTF-8 and ends at a closing brace.
+
+    Spark's JSON reader stops after the first complete value and ignores
+    what follows; this check rejects such extra data. Most values end in
+    ``}``, so the regular expression only runs for the rest.
+    """
+    text = _col(text)
+    ends = F.when(F.substring(text, -1, 1) == F.lit("}"), F.lit(True)).otherwise(text.rlike(ENDS_AT_BRACE))
+    return F.is_valid_utf8(text) & ends
+
+
 def parse_quote(text: Column | str, fields: Iterable[str] | None = None) -> Column:
     """Parse JSON text permissively into a quote struct.
 

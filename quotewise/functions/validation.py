@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotewise.functions.quotes import _col, payload_text
+from quotewise.functions.quotes import _col, one_object_text, payload_text
 from quotewise.schema import QUOTE_FIELDS
 
 # Reasons, in the order they are tested; the first that applies is reported.
@@ -30,9 +30,6 @@ _PRICE_FIELDS = ("bid_price", "ask_price")
 _SIZE_FIELDS = ("bid_size", "ask_size")
 _CORRUPT = "_corrupt_record"
 
-# JSON text of one object ends at its closing brace; anything after it is extra data.
-_ENDS_AT_BRACE = r"\}[ \t\r\n]*$"
-
 TYPED_SCHEMA = T.StructType(
     [T.StructField(f, T.VariantType()) for f in QUOTE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
@@ -78,12 +75,7 @@ def quarantine_reason(value: Column | str = "value", fields: Column | None = Non
     value = _col(value)
     text = payload_text(value)
     q = typed_fields(value) if fields is None else fields
-    is_object = (
-        F.is_valid_utf8(text)
-        & q.isNotNull()
-        & q.getField(_CORRUPT).isNull()
-        & text.rlike(_ENDS_AT_BRACE)
-    )
+    is_object = one_object_text(text) & q.isNotNull() & q.getField(_CORRUPT).isNull()
     has_timestamp = _is_integer(_type_of(q.getField("timestamp")))
 
     checks = []

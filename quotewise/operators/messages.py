@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.functions.quotes import event_time, parse_quote, payload_text, quote_schema, strict_price, utc_day
+from quotewise.functions.quotes import event_time, one_object_text, parse_quote, payload_text, quote_schema, strict_price, utc_day
 from quotewise.functions.validation import quarantine_reason, typed_fields
 from quotewise.schema import QUOTE_FIELDS
 
@@ -26,7 +26,9 @@ def _parsed(messages: DataFrame, fields: Iterable[str] | None, keep: Iterable[st
     keep = list(keep)
     schema = quote_schema(fields)
     text = payload_text(F.col("value"))
-    raw = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(parse_quote(text, schema.fieldNames()).alias("_q")))))
+    # Text that is not exactly one JSON object in UTF-8 gives no quote.
+    quote = F.when(one_object_text(text), parse_quote(text, schema.fieldNames()))
+    raw = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(quote.alias("_q")))))
     members = []
     for f in schema.fields:
         member = F.col(f"_q.{f.name}")

@@ -87,3 +87,13 @@ def test_decoded_and_quarantined_split_the_topic(spark):
     # A record with a usable time but a mistyped field is decoded and also flagged.
     assert decoded == {0, 3}
     assert quarantined == {1: "no_timestamp", 2: "null_value", 3: "bad_field"}
+
+
+def test_extra_text_or_bad_bytes_give_no_quote(spark):
+    values = [
+        "{%s} trailing" % BASE,
+        "{%s}  \n" % BASE,  # trailing white space is fine
+        b'{"bid_price":1,"ask_price":2,"timestamp":5,"note":"\xff"}',  # made-up bytes that are not UTF-8
+    ]
+    rows = _parsed(spark, values)
+    assert [r["timestamp"] for r in rows] == [None, T0_NS, None]
