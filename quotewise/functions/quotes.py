@@ -66,7 +66,7 @@ def one_object_text(text: Column | str) -> Column:
     ``}``, so the regular expression only runs for the rest.
     """
     text = _col(text)
-    ends = F.when(F.substring(text, -1, 1) == F.lit("}"), F.lit(True)).otherwise(text.rlike(ENDS_AT_BRACE))
+    ends = F.when(text.endswith("}"), F.lit(True)).otherwise(text.rlike(ENDS_AT_BRACE))
     return F.is_valid_utf8(text) & ends
 
 

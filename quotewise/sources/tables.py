@@ -66,7 +66,8 @@ def read_table(spark: SparkSession, base: str, name: str, balance: bool = False)
 
 
 def read_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, QUOTE_MESSAGES)
+    """The topic mirror. Every job parses its JSON values, so a small scan is spread out."""
+    return read_table(spark, base, QUOTE_MESSAGES, balance=True)
 
 
 def read_captures(spark: SparkSession, base: str) -> DataFrame:
