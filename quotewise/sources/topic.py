@@ -28,6 +28,7 @@ def read_topic(
     starting_offsets: str = "earliest",
     file_glob: str | None = None,
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     stream: bool = True,
 ) -> DataFrame:
     """The topic as an unbounded (``stream=True``) or bounded table.
@@ -35,7 +36,8 @@ def read_topic(
     Every record appears once, value as raw bytes, NULL values included.
     ``starting_offsets`` applies to Kafka; a file folder is read from its
     first file. ``max_per_trigger`` bounds a micro-batch (offsets for Kafka,
-    files for a folder).
+    files for a folder). ``min_partitions`` lets the Kafka reader split large
+    offset ranges so parsing is spread over more tasks than topic partitions.
     """
     if bootstrap_servers:
         reader = spark.readStream if stream else spark.read
@@ -47,6 +49,8 @@ def read_topic(
         )
         if stream and max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", int(min_partitions))
         return reader.load().select(*MESSAGE_COLUMNS)
     if path is None:
         raise ValueError("give either bootstrap_servers or the path of a message folder")

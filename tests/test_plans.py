@@ -26,3 +26,26 @@ def test_subscriptions_are_broadcast_after_preaggregation(spark, data_root):
     df.count()
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_subscription_joins_give_the_same_rows_without_broadcast(spark, data_root):
+    from quotewise.operators.points import subscribed_symbol_points
+    from quotewise.operators.subscriptions import symbol_subscription
+    from tests.compare import assert_same_rows, spark_rows
+
+    d = f"{data_root}/odd"
+    caps, subs, msgs = tables.read_captures(spark, d), tables.read_subscriptions(spark, d), tables.read_messages(spark, d)
+    broadcast_semi = spark_rows(symbol_subscription(caps, subs))
+    broadcast_points = spark_rows(subscribed_symbol_points(msgs, subs))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = symbol_subscription(caps, subs, broadcast_rows=0)
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert_same_rows(spark_rows(shuffled), broadcast_semi, "semi join")
+        assert_same_rows(spark_rows(subscribed_symbol_points(msgs, subs, broadcast_rows=0)), broadcast_points, "points")
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
