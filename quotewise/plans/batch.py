@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotewise.functions import quotes as fq
 from quotewise.operators import messages as msg
+from quotewise.operators.latency import quote_delay_stats as quote_delay_stats_of
 from quotewise.operators import points as pts
 from quotewise.operators import series as ser
 from quotewise.operators import spreads as spr
@@ -141,6 +142,11 @@ def spread_stats_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spr.window_spread_stats(tables.read_captures(spark, data_dir), 1)
 
 
+def quote_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time minute: quotes, quotes reaching the topic over 1 s late, early ones, largest delay."""
+    return quote_delay_stats_of(tables.read_messages(spark, data_dir), 1.0, 60)
+
+
 def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second statistics as points of the pooled measurement."""
     return pts.metric_points(spread_stats(spark, data_dir), DEFAULT_MEASUREMENT)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""Expected results as SQL (DuckDB dialect): what each job computes.
 
 Each constant is a complete query over the dataset tables registered as
 views under their own names (``quote_messages``, ``quote_captures``,
@@ -184,6 +184,20 @@ classified AS (
 SELECT * FROM classified WHERE reason IS NOT NULL
 """
 
+QUOTE_DELAY_STATS = f"""
+WITH {DECODED_MESSAGES},
+delays AS (
+    SELECT {_floor_div(chr(34) + "timestamp" + chr(34), "60000000000")} * 60 AS ws,
+           epoch_us(broker_time) - {_floor_div(chr(34) + "timestamp" + chr(34), "1000")} AS delay_us
+    FROM decoded WHERE "timestamp" IS NOT NULL
+)
+SELECT make_timestamp(ws * 1000000) AS window_start, count(*) AS quotes,
+       count(*) FILTER (WHERE delay_us > 1000000) AS delayed_quotes,
+       count(*) FILTER (WHERE delay_us < 0) AS ahead_quotes,
+       max(delay_us) / 1000000.0 AS max_delay_seconds
+FROM delays GROUP BY ws
+"""
+
 QUOTE_SPREAD = f"SELECT {QUOTE_COLUMNS}, ask_price - bid_price AS spread FROM quote_captures"
 
 QUOTE_CAPTURE_LOAD = f'SELECT {QUOTE_COLUMNS}, {EVENT_TIME} AS event_time FROM quote_captures WHERE "timestamp" IS NOT NULL'

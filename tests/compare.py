@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Comparing a Spark result with DuckDB running the expected SQL, as multisets of rows."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, columns: Sequence[str])
         t = types[c]
         q = f'"{c}"'
         exprs.append(f"epoch_us({q}) AS {q}" if t.startswith("TIMESTAMP") else q)
-    out = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql}) AS reference").fetchall()
+    out = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql}) AS expected").fetchall()
     return [tuple(_norm(v) for v in r) for r in out]
 
 
