@@ -54,32 +54,37 @@ class PointStore:
         """Merge ``points`` (one row per point) into the store by measurement and time.
 
         Only points that are new or differ from their current value are
-        written, as the next batch. An upsert repeated with the same points
+        written, as one new batch. An upsert repeated with the same points
         finds nothing changed and writes nothing. Returns the batch id
         written, or None.
+
+        Only the stored days within the points' time range are read. The new
+        batch id exceeds every id stored in that range, which is all a
+        version is compared with: the versions of a point share its day.
         """
-        # Points are aggregates, small next to their input; keep them for the
-        # several passes below instead of recomputing them.
+        # Points are aggregates, small next to their input; keep them (and the
+        # stored points of their time range) for the several passes below.
         points = points.select(*POINT_COLUMNS).persist()
-        changed = None
+        cached = [points]
         try:
             bounds = time_bounds(points)
             if bounds is None:
                 return None
-            current = self.current(start=bounds[0], stop=bounds[1], inclusive_stop=True).select(*POINT_COLUMNS)
-            changed = changed_points(points, current).persist()
+            in_range = self.current(start=bounds[0], stop=bounds[1], inclusive_stop=True).persist()
+            changed = changed_points(points, in_range.select(*POINT_COLUMNS)).persist()
+            cached += [in_range, changed]
             if changed.isEmpty():
                 return None
-            batch_id = self.next_batch_id()
+            latest = in_range.agg(F.max("batch_id").alias("m")).first()["m"]
+            batch_id = 0 if latest is None else int(latest) + 1
             self.write_batch(changed, batch_id)
             return batch_id
         finally:
-            if changed is not None:
-                changed.unpersist()
-            points.unpersist()
+            for df in cached:
+                df.unpersist()
 
     def next_batch_id(self) -> int:
-        """One more than the largest batch id stored; 0 for an empty store."""
+        """One more than the largest batch id in the whole store; 0 for an empty store."""
         row = self.versions().agg(F.max("batch_id").alias("m")).first()
         return 0 if row is None or row["m"] is None else int(row["m"]) + 1
 
