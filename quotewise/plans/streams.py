@@ -25,12 +25,16 @@ from quotewise.streaming.stats import run_stats_stream, stats_result
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The dataset's message table as an unbounded topic stream from its first record."""
+    """The dataset's message table as an unbounded topic stream from its first record.
+
+    Each micro-batch is spread over the cluster's default parallelism before parsing.
+    """
     return read_topic(
         spark,
         path=data_dir,
         file_glob=tables.table_file(tables.QUOTE_MESSAGES),
         max_per_trigger=max_files_per_trigger,
+        min_partitions=spark.sparkContext.defaultParallelism,
     )
 
 

@@ -36,8 +36,10 @@ def read_topic(
     Every record appears once, value as raw bytes, NULL values included.
     ``starting_offsets`` applies to Kafka; a file folder is read from its
     first file. ``max_per_trigger`` bounds a micro-batch (offsets for Kafka,
-    files for a folder). ``min_partitions`` lets the Kafka reader split large
-    offset ranges so parsing is spread over more tasks than topic partitions.
+    files for a folder). ``min_partitions`` spreads each batch over at least
+    that many tasks for parsing: the Kafka reader splits large offset ranges
+    (no shuffle), while a folder's rows are dealt round-robin (a shuffle, worth
+    it when the folder holds fewer files than the cluster has cores).
     """
     if bootstrap_servers:
         reader = spark.readStream if stream else spark.read
@@ -55,11 +57,15 @@ def read_topic(
     if path is None:
         raise ValueError("give either bootstrap_servers or the path of a message folder")
     if stream:
-        return read_files_stream(spark, MESSAGE_SCHEMA, path, file_glob, max_per_trigger).select(*MESSAGE_COLUMNS)
-    reader = spark.read.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+        records = read_files_stream(spark, MESSAGE_SCHEMA, path, file_glob, max_per_trigger)
+    else:
+        reader = spark.read.schema(MESSAGE_SCHEMA)
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        records = reader.parquet(path)
+    if min_partitions:
+        records = records.repartition(int(min_partitions))
+    return records.select(*MESSAGE_COLUMNS)
 
 
 def _records(values: DataFrame, topic: str) -> DataFrame:
