@@ -1,5 +1,6 @@
 """Streaming statistics across micro-batches: late data, output modes, restarts."""
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -126,3 +127,50 @@ def test_topic_source_resumes_after_last_consumed_record(spark, scratch):
     # One file per trigger: batch ids 0..4 without gaps, each partition in its own batch.
     assert sorted({r.batch_id for r in rows}) == [0, 1, 2, 3, 4]
     assert all(r.batch_id == r.partition for r in rows)
+
+
+def test_streaming_moving_average_replaces_old_versions(spark, scratch):
+    import datetime as dt
+
+    from quotewise.schema import VERSION_SCHEMA
+    from quotewise.sources.files import read_files_stream
+    from quotewise.streaming.jobs import moving_average_stream, smoothed_result
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # (second, avg_spread, batch_id) per micro-batch; later batches bring newer versions.
+    batches = [
+        [(0, 9.0, 0), (10, 2.0, 0), (30, 4.0, 0)],
+        [(0, 1.0, 1), (20, 3.0, 1), (30, 4.0, 0)],  # second 30 again: a repeated copy
+        [(10, None, 2), (31, float("nan"), 2)],  # second 10 loses its value; NaN enters
+    ]
+    folder = os.path.join(scratch, "versions")
+    for batch in batches:
+        rows = [("testmeasurement", t0 + dt.timedelta(seconds=s), None, None, a, 1, b) for s, a, b in batch]
+        rows.append(("spread_other", t0, None, None, 100.0, 1, 9))
+        spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    stream = read_files_stream(spark, VERSION_SCHEMA, folder, max_files_per_trigger=1)
+    out = os.path.join(scratch, "smoothed")
+    query = moving_average_stream(
+        stream, PointStore(spark, os.path.join(scratch, "points")), out, os.path.join(scratch, "ck"),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    got = {
+        (r.w, r.field): r.value
+        for r in smoothed_result(spark, out)
+        .select((F.unix_seconds("window_start") - int(t0.timestamp())).alias("w"), "field", "value")
+        .collect()
+    }
+    # Brute force over the final versions: avg_spread at 0 -> 1.0, 20 -> 3.0, 30 -> 4.0, 31 -> NaN;
+    # sample_size 1.0 at 0, 10, 20, 30, 31.
+    final_avg = {0: 1.0, 20: 3.0, 30: 4.0, 31: float("nan")}
+    final_n = {0: 1.0, 10: 1.0, 20: 1.0, 30: 1.0, 31: 1.0}
+    expected = {}
+    for field, entries in (("avg_spread", final_avg), ("sample_size", final_n)):
+        for w in range(-14, 32):
+            inside = [v for s, v in entries.items() if w <= s < w + 15]
+            if inside:
+                expected[(w, field)] = sum(inside) / len(inside)
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert (math.isnan(v) and math.isnan(got[k])) or math.isclose(got[k], v), (k, got[k], v)
