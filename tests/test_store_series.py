@@ -94,3 +94,12 @@ def test_store_time_range_prunes_days(spark, scratch):
     store.write_versions(_versions(spark))
     plan = store.current(start=T0 + dt.timedelta(seconds=10))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_compaction_keeps_the_current_points(spark, scratch):
+    store = PointStore(spark, f"{scratch}/store")
+    store.write_versions(_versions(spark))
+    store.write_batch(_versions(spark, [(0, 0, 7.0)]).drop("batch_id"), 5)
+    compacted = store.compact(f"{scratch}/compacted")
+    assert compacted.versions().count() == 5
+    assert_same_rows(spark_rows(compacted.current()), spark_rows(store.current()), "compact")
