@@ -69,8 +69,9 @@ def read_topic(
 
 
 def _records(values: DataFrame, topic: str) -> DataFrame:
-    # Unkeyed records: only the value (and the topic name) is written.
-    return values.select(F.lit(topic).alias("topic"), F.col("value"))
+    # Unkeyed records: only the value, as bytes, and the topic name are written.
+    # Offsets and append times belong to the target; a folder leaves them out.
+    return values.select(F.lit(topic).alias("topic"), F.col("value").cast("binary").alias("value"))
 
 
 def publish(values: DataFrame, *, bootstrap_servers: str | None = None, path: str | None = None, topic: str = DEFAULT_TOPIC) -> None:
