@@ -15,33 +15,38 @@ from quotewise.operators import messages as msg
 from quotewise.operators.subscriptions import symbol_subscription
 from quotewise.schema import DEFAULT_TOPIC, QUOTE_FIELDS
 from quotewise.sources.files import rebalanced_for_write
-from quotewise.sources.tables import spread_out
 from quotewise.sources.topic import publish, publish_stream
-from quotewise.streaming.sink import batch_table_writer, run_to_end
 
 
 def decode_topic_to_tables(messages: DataFrame, out: str, checkpoint: str | None = None) -> tuple[str, str]:
     """Decode a message stream into ``<out>/quotes`` and ``<out>/quarantine``.
 
     Quotes keep their record key, the ten fields and ``event_time`` and are
-    partitioned by ``event_day`` and micro-batch; quarantined records keep
-    their key and reason. The checkpoint records consumed input, so running
-    the job again over the same offsets adds nothing, and a replayed batch
-    replaces its own partitions. Runs until the input available now is consumed.
+    partitioned by ``event_day``; quarantined records keep their key and
+    reason. Each table is written by its own stream into a Parquet file sink,
+    whose commit log makes it exactly-once: running the job again over the
+    same offsets adds nothing, and a replayed batch is not stored twice.
+    Runs until the input available now is consumed.
     """
     quotes_path, quarantine_path = f"{out}/quotes", f"{out}/quarantine"
-    write_quotes = batch_table_writer(quotes_path, ("event_day",))
-    write_quarantine = batch_table_writer(quarantine_path)
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch = spread_out(batch).persist()
-        try:
-            write_quotes(msg.with_event_day(msg.decode_quotes(batch)), batch_id)
-            write_quarantine(msg.message_quarantine(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    run_to_end(messages, split, checkpoint or f"{out}/_checkpoint")
+    checkpoint = checkpoint or f"{out}/_checkpoints"
+    quotes = msg.with_event_day(msg.decode_quotes(messages))
+    queries = [
+        quotes.writeStream.format("parquet")
+        .option("path", quotes_path)
+        .option("checkpointLocation", f"{checkpoint}/quotes")
+        .partitionBy("event_day")
+        .trigger(availableNow=True)
+        .start(),
+        msg.message_quarantine(messages)
+        .writeStream.format("parquet")
+        .option("path", quarantine_path)
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True)
+        .start(),
+    ]
+    for query in queries:
+        query.awaitTermination()
     return quotes_path, quarantine_path
 
 
@@ -50,12 +55,13 @@ def load_captures_to_tables(captures: DataFrame, out: str) -> tuple[str, str]:
 
     Rows without a timestamp go to ``<out>/quarantine`` unchanged. Nothing
     else is cleaned: NULL fields, NaN and crossed prices stay as they are.
+    Both tables are new: the job refuses to write over an existing folder.
     """
     quotes_path, quarantine_path = f"{out}/quotes", f"{out}/quarantine"
     rows = captures.select(*QUOTE_FIELDS)
     typed = msg.with_event_day(rows.where(F.col("timestamp").isNotNull()).withColumn("event_time", event_time("timestamp")))
-    rebalanced_for_write(typed, "event_day").write.mode("overwrite").partitionBy("event_day").parquet(quotes_path)
-    rows.where(F.col("timestamp").isNull()).write.mode("overwrite").parquet(quarantine_path)
+    rebalanced_for_write(typed, "event_day").write.partitionBy("event_day").parquet(quotes_path)
+    rows.where(F.col("timestamp").isNull()).write.parquet(quarantine_path)
     return quotes_path, quarantine_path
 
 

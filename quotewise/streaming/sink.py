@@ -2,8 +2,9 @@
 
 ``foreachBatch`` hands each micro-batch to a function together with its batch
 id. A batch that fails before its commit is replayed with the same id and the
-same input after a restart, so sinks below write per-batch partitions that a
-replay replaces instead of appending twice.
+same input after a restart. The sinks below only ever append, into a folder
+per batch id; a replay appends exact copies of rows already written, and the
+readers drop those copies, so every row counts once.
 """
 
 from __future__ import annotations
@@ -61,29 +62,30 @@ def run_to_end(
 
 
 def batch_table_writer(path: str, partition_cols: tuple[str, ...] = ()) -> BatchFunction:
-    """A batch function that stores each batch's rows with a ``batch_id`` column.
+    """A batch function that appends each batch's rows with a ``batch_id`` column.
 
-    Rows go to ``<path>/<partition cols...>/batch_id=N``; replaying batch N
-    replaces those partitions, so no row is stored twice.
+    Rows go to ``<path>/<partition cols...>/batch_id=N``. Nothing is ever
+    removed: a replayed batch appends copies, which :func:`read_batch_table`
+    drops.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = rebalanced_for_write(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), *partition_cols)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols, "batch_id")
-            .parquet(path)
-        )
+        rows.write.mode("append").partitionBy(*partition_cols, "batch_id").parquet(path)
 
     return write
 
 
 def read_batch_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows stored by :func:`batch_table_writer`; empty if no batch was written."""
+    """Rows stored by :func:`batch_table_writer`, copies from replays dropped; empty if none.
+
+    The rows a batch emits are distinct (keyed results or records), so only
+    replayed copies are removed.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+    return rows.dropDuplicates()

@@ -1,4 +1,7 @@
-"""Building small message and quote tables inside tests."""
+"""Building small message and quote tables inside tests.
+
+All quotes and messages built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

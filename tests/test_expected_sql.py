@@ -1,5 +1,7 @@
 """Every job with an expected SQL statement gives the same rows as DuckDB."""
 
+import os
+
 import pytest
 
 from quotewise.plans import batch, expected_sql, streams
@@ -48,6 +50,8 @@ CASES = {
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def dataset(request, data_root):
     path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables in the test data folder")
     return path, duck(path)
 
 

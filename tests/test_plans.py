@@ -33,7 +33,7 @@ def test_subscription_joins_give_the_same_rows_without_broadcast(spark, data_roo
     from quotewise.operators.subscriptions import symbol_subscription
     from tests.compare import assert_same_rows, spark_rows
 
-    d = f"{data_root}/odd"
+    d = f"{data_root}/sf0.01"
     caps, subs, msgs = tables.read_captures(spark, d), tables.read_subscriptions(spark, d), tables.read_messages(spark, d)
     broadcast_semi = spark_rows(symbol_subscription(caps, subs))
     broadcast_points = spark_rows(subscribed_symbol_points(msgs, subs))

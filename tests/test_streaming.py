@@ -174,3 +174,21 @@ def test_streaming_moving_average_replaces_old_versions(spark, scratch):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert (math.isnan(v) and math.isnan(got[k])) or math.isclose(got[k], v), (k, got[k], v)
+
+
+def test_decode_job_rerun_adds_nothing(spark, scratch):
+    from quotewise.plans.loads import decode_topic_to_tables
+
+    topic = os.path.join(scratch, "topic")
+    _stage(spark, topic)
+    out = os.path.join(scratch, "decoded")
+
+    def run():
+        return decode_topic_to_tables(read_topic(spark, path=topic), out)
+
+    quotes_path, quarantine_path = run()
+    first = sorted(spark_rows(spark.read.parquet(quotes_path)))
+    run()
+    assert sorted(spark_rows(spark.read.parquet(quotes_path))) == first
+    assert len(first) == sum(1 for b in BATCHES for t, _ in b if t is not None)
+    assert [r.reason for r in spark.read.parquet(quarantine_path).collect()] == ["no_timestamp"]
