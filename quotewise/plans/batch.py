@@ -196,10 +196,12 @@ def subscribed_symbol_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeseries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every stored version into a store; one current row per point."""
-    store = PointStore(spark, new_location(spark, "timeseries_upsert"))
+    """Merge every stored version into a store, then keep its current table:
+    one row per point, partitioned by day."""
+    out = new_location(spark, "timeseries_upsert")
+    store = PointStore(spark, f"{out}/versions")
     store.write_versions(tables.read_spread_points(spark, data_dir))
-    return store.current()
+    return store.compact(f"{out}/current").versions()
 
 
 def retention(spark: SparkSession, data_dir: str) -> DataFrame:
