@@ -5,7 +5,7 @@ versions, each row carrying the ``batch_id`` that wrote it; readers resolve
 versions, the largest ``batch_id`` of a point winning. A micro-batch replayed
 after a failure appends exact copies of rows already stored, which resolve to
 the same current table, so the store as read is unchanged. Time-range reads
-prune whole days. :meth:`PointStore.compact` rewrites the current points into
+prune whole days. :meth:`PointStore.compact` writes the current points into
 a fresh store when old versions pile up.
 
 One store belongs to one writer sequence of batch ids (one stream

@@ -5,8 +5,8 @@ spread statistics -> points -> store. It runs in update mode without a
 watermark by default: state keeps every window, late quotes are folded into
 their window, and each micro-batch upserts only the points it changed. The
 checkpoint records consumed offsets and window state, so a restart resumes
-after the last committed batch, and a replayed batch rewrites its own store
-partitions, leaving the store unchanged.
+after the last committed batch; a replayed batch appends copies of its points,
+which resolve to the same current table, so the store as read is unchanged.
 
 ``moving_average_stream`` smooths stored points read as a stream, replacing
 an older version of a point by its newer one in every window it touches.
