@@ -56,3 +56,25 @@ def test_publish_keeps_values_and_nulls(spark, scratch):
     back = read_topic(spark, path=f"{scratch}/topic", stream=False)
     got = sorted((r.value is None, bytes(r.value or b"")) for r in back.collect())
     assert got == sorted((v is None, (v or "").encode()) for v in values)
+
+
+def test_relay_stream_over_new_capture_files(spark, scratch):
+    from quotewise.plans.loads import relay_stream
+    from quotewise.schema import QUOTE_SCHEMA
+    from quotewise.sources.files import read_files_stream
+
+    subs = spark.createDataFrame([("ZQXT", "iex", "testmeasurement", True)], "symbol string, feed string, measurement string, active boolean")
+    folder = f"{scratch}/captures"
+    captures(spark, ROWS[:3]).coalesce(1).write.mode("append").parquet(folder)
+    captures(spark, ROWS[3:]).coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        stream = read_files_stream(spark, QUOTE_SCHEMA, folder)
+        relay_stream(stream, subs, f"{scratch}/ck", path=f"{scratch}/topic").trigger(availableNow=True).start().awaitTermination()
+
+    run()
+    captures(spark, ROWS[:1]).coalesce(1).write.mode("append").parquet(folder)  # a new file arrives
+    run()
+    back = quote_flatten(spark.read.parquet(f"{scratch}/topic").select("value"))
+    expected = symbol_subscription(captures(spark, ROWS + ROWS[:1]), subs)
+    assert sorted(map(repr, _flat_rows(back))) == sorted(map(repr, _flat_rows(expected)))
