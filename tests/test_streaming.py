@@ -192,3 +192,18 @@ def test_decode_job_rerun_adds_nothing(spark, scratch):
     assert sorted(spark_rows(spark.read.parquet(quotes_path))) == first
     assert len(first) == sum(1 for b in BATCHES for t, _ in b if t is not None)
     assert [r.reason for r in spark.read.parquet(quarantine_path).collect()] == ["no_timestamp"]
+
+
+def test_store_is_the_same_in_complete_and_update_mode(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    _stage(spark, topic)
+    currents = []
+    for mode in ("complete", "update"):
+        store = PointStore(spark, os.path.join(scratch, f"store_{mode}"))
+        stream = read_topic(spark, path=topic, max_per_trigger=1)
+        spread_store_stream(
+            stream, store, os.path.join(scratch, f"ck_{mode}"), mode=mode, trigger={"availableNow": True}
+        ).awaitTermination()
+        currents.append(spark_rows(store.current().drop("batch_id")))
+    assert_same_rows(currents[0], currents[1], "modes")
+    assert len(currents[0]) == 5
