@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotewise.functions.quotes import event_time, spread, window_start_seconds
 from quotewise.operators.messages import RECORD_KEY, _parsed
+from quotewise.schema import QUOTE_FIELDS
 
 _SPREAD_INPUTS = ("bid_price", "ask_price", "timestamp")
 
@@ -104,9 +105,13 @@ def spread_stats(
     """Per-window spread statistics straight from topic messages.
 
     Only the fields the aggregate needs are parsed. Quotes of all symbols are
-    pooled unless ``by=["symbol"]``; repeated messages count each time.
+    pooled unless ``by=["symbol"]`` (any quote field may group); repeated
+    messages count each time.
     """
-    fields = (*_SPREAD_INPUTS, *(["symbol"] if "symbol" in by else []))
+    unknown = set(by) - set(QUOTE_FIELDS)
+    if unknown:
+        raise ValueError(f"can only group by quote fields, not {sorted(unknown)}")
+    fields = (*_SPREAD_INPUTS, *[f for f in by if f not in _SPREAD_INPUTS])
     parsed = _parsed(messages, fields, ())
     quotes = parsed.select("q.*")
     return window_spread_stats(quotes, size_seconds, by=by, with_end=with_end)
