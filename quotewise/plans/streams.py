@@ -5,7 +5,8 @@ with the file stream source; ``spread_points`` likewise for the stored
 versions. Each function runs its stream until the input available now is
 consumed (an ``availableNow`` trigger), with its checkpoint and outputs in a
 fresh folder under the shared folder, and returns the resulting table as a
-batch DataFrame.
+batch DataFrame. Stateful streams use as many state partitions as the
+cluster has cores.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from quotewise.streaming.sink import batch_table_writer, read_batch_table, run_t
 from quotewise.streaming.stats import run_stats_stream, stats_result
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The dataset's message table as an unbounded topic stream from its first record.
 
@@ -41,7 +46,9 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the topic stream exactly once, as stored."""
     out = new_location(spark, "topic_stream_source")
-    run_to_end(topic_stream(spark, data_dir), batch_table_writer(f"{out}/records"), f"{out}/_checkpoint")
+    run_to_end(
+        topic_stream(spark, data_dir), batch_table_writer(f"{out}/records"), f"{out}/_checkpoint", state_partitions=_cores(spark)
+    )
     schema = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     return read_batch_table(spark, f"{out}/records", schema).select(*MESSAGE_SCHEMA.fieldNames())
 
@@ -60,13 +67,21 @@ def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each micro-batch to a function that logs its records with the batch id."""
     out = new_location(spark, "microbatch_sink")
     stream = topic_stream(spark, data_dir).select("topic", "partition", "offset")
-    run_to_end(stream, batch_table_writer(f"{out}/log"), f"{out}/_checkpoint")
+    run_to_end(stream, batch_table_writer(f"{out}/log"), f"{out}/_checkpoint", state_partitions=_cores(spark))
     return read_batch_table(spark, f"{out}/log", BATCH_LOG_SCHEMA).select("batch_id", "topic", "partition", "offset")
 
 
 def _stats(spark: SparkSession, data_dir: str, job: str, mode: str, watermark: str | None) -> DataFrame:
     out = new_location(spark, job)
-    run_stats_stream(topic_stream(spark, data_dir), mode, f"{out}/emitted", f"{out}/_checkpoint", "1 second", watermark)
+    run_stats_stream(
+        topic_stream(spark, data_dir),
+        mode,
+        f"{out}/emitted",
+        f"{out}/_checkpoint",
+        "1 second",
+        watermark,
+        state_partitions=_cores(spark),
+    )
     return stats_result(spark, f"{out}/emitted", mode)
 
 
@@ -95,6 +110,7 @@ def spread_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{out}/_checkpoint",
         measurement=DEFAULT_MEASUREMENT,
         trigger={"availableNow": True},
+        state_partitions=_cores(spark),
     )
     query.awaitTermination()
     return store.current().select(*POINT_COLUMNS)
@@ -112,6 +128,7 @@ def moving_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         measurement=DEFAULT_MEASUREMENT,
         period_seconds=15,
         trigger={"availableNow": True},
+        state_partitions=_cores(spark),
     )
     query.awaitTermination()
     return smoothed_result(spark, f"{out}/smoothed", 15)

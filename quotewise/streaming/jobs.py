@@ -41,6 +41,7 @@ def spread_store_stream(
     mode: str = "update",
     watermark: str | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the job that turns a message stream into stored spread points.
 
@@ -54,7 +55,7 @@ def spread_store_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, batch_id)
 
-    return start_stream(points, write, checkpoint, output_mode=mode, trigger=trigger)
+    return start_stream(points, write, checkpoint, output_mode=mode, trigger=trigger, state_partitions=state_partitions)
 
 
 SMOOTHED_SCHEMA = T.StructType(
@@ -118,6 +119,7 @@ def moving_average_stream(
     measurement: str = DEFAULT_MEASUREMENT,
     period_seconds: int = DEFAULT_SMOOTHING_SECONDS,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the job smoothing stored points, read as a stream of versions.
 
@@ -132,7 +134,7 @@ def moving_average_stream(
     mine = versions.where(F.col("measurement") == F.lit(measurement))
     newest = resolve_versions(mine)
     fn = _window_smoother(points, output, period_seconds, measurement)
-    return start_stream(newest, fn, checkpoint, output_mode="update", trigger=trigger)
+    return start_stream(newest, fn, checkpoint, output_mode="update", trigger=trigger, state_partitions=state_partitions)
 
 
 def smoothed_result(spark: SparkSession, output: str, period_seconds: int = DEFAULT_SMOOTHING_SECONDS) -> DataFrame:

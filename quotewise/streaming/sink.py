@@ -29,6 +29,7 @@ def start_stream(
     output_mode: str = "append",
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` and call ``fn(batch_df, batch_id)`` once per micro-batch.
 
@@ -38,13 +39,29 @@ def start_stream(
     ``{"processingTime": "1 second"}``); the default runs batches back to
     back until stopped. The checkpoint records consumed offsets and state,
     so a restart resumes after the last committed batch.
+
+    ``state_partitions`` sets the shuffle partitions of this query alone (its
+    stateful operators and the batches handed to ``fn``); the session's
+    setting is restored once the query has started. Stateful streams cannot
+    coalesce partitions adaptively, and a checkpoint keeps the number of its
+    first start, so choose it for the state's size.
     """
     writer = stream.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        # The query runs on a copy of the session taken at start.
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def run_to_end(
@@ -54,9 +71,18 @@ def run_to_end(
     *,
     output_mode: str = "append",
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Consume everything available now in micro-batches, then stop."""
-    query = start_stream(stream, fn, checkpoint, output_mode=output_mode, trigger={"availableNow": True}, query_name=query_name)
+    query = start_stream(
+        stream,
+        fn,
+        checkpoint,
+        output_mode=output_mode,
+        trigger={"availableNow": True},
+        query_name=query_name,
+        state_partitions=state_partitions,
+    )
     query.awaitTermination()
     return query
 

@@ -75,6 +75,7 @@ def run_stats_stream(
     checkpoint: str,
     window: str = DEFAULT_WINDOW,
     watermark: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run the windowed statistics in ``mode`` until the input is consumed.
 
@@ -82,7 +83,7 @@ def run_stats_stream(
     :func:`stats_result` turns back into the result of that mode.
     """
     stats = stream_spread_stats(messages, window, watermark)
-    run_to_end(stats, batch_table_writer(output), checkpoint, output_mode=mode)
+    run_to_end(stats, batch_table_writer(output), checkpoint, output_mode=mode, state_partitions=state_partitions)
 
 
 def emissions(spark: SparkSession, output: str) -> DataFrame:
