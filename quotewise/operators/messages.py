@@ -56,6 +56,20 @@ def quote_flatten(messages: DataFrame) -> DataFrame:
     return _parsed(messages, None, ()).select("q.*")
 
 
+def event_times(messages: DataFrame) -> DataFrame:
+    """Record key, the integer ``timestamp_ns`` of each message and its ``event_time``.
+
+    Only the timestamp is parsed. NULL (absent, mistyped, beyond 64 bits, or
+    not a JSON object) gives NULL.
+    """
+    parsed = _parsed(messages, ("timestamp",), RECORD_KEY)
+    return parsed.select(
+        *RECORD_KEY,
+        F.col("q.timestamp").alias("timestamp_ns"),
+        event_time(F.col("q.timestamp")).alias("event_time"),
+    )
+
+
 def decode_quotes(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Typed quotes with event time for every record whose timestamp is usable.
 

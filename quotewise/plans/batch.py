@@ -50,12 +50,7 @@ def quote_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's nanosecond timestamp and its event time, floored to the microsecond."""
-    parsed = msg.quote_json_parse(tables.read_messages(spark, data_dir))
-    return parsed.select(
-        *msg.RECORD_KEY,
-        F.col("timestamp").alias("timestamp_ns"),
-        fq.event_time(F.col("timestamp")).alias("event_time"),
-    )
+    return msg.event_times(tables.read_messages(spark, data_dir))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

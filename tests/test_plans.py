@@ -49,3 +49,14 @@ def test_subscription_joins_give_the_same_rows_without_broadcast(spark, data_roo
     finally:
         for k, v in saved.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_jobs_parse_only_the_fields_they_use(spark, data_root):
+    from quotewise.operators.messages import event_times
+    from quotewise.operators.spreads import tumbling_window
+
+    msgs = tables.read_messages(spark, f"{data_root}/sf0.001")
+    for df in (event_times(msgs), tumbling_window(msgs)):
+        plan = _plan(df)
+        assert plan.count("from_json(") == 1
+        assert "StructField(timestamp" in plan and "StructField(bid_price" not in plan
