@@ -103,9 +103,15 @@ class PointStore:
         start: dt.datetime | str | None = None,
         stop: dt.datetime | str | None = None,
         inclusive_stop: bool = False,
+        days: list[dt.date] | None = None,
     ) -> DataFrame:
-        """Every stored version, optionally within ``[start, stop)``; whole days are pruned."""
+        """Every stored version, optionally within ``[start, stop)`` and the given UTC ``days``.
+
+        Days outside the range or the list are pruned without being read.
+        """
         df = self._stored()
+        if days is not None:
+            df = df.where(F.col("day").isin(list(days)))
         if start is not None:
             lo = as_utc(start)
             df = df.where((F.col("day") >= F.lit(lo.date())) & (F.col("time") >= F.lit(lo)))
@@ -121,9 +127,10 @@ class PointStore:
         stop: dt.datetime | str | None = None,
         measurement: str | None = None,
         inclusive_stop: bool = False,
+        days: list[dt.date] | None = None,
     ) -> DataFrame:
         """One row per point: its newest version, with the ``batch_id`` that wrote it."""
-        versions = self.versions(start, stop, inclusive_stop)
+        versions = self.versions(start, stop, inclusive_stop, days)
         if measurement is not None:
             versions = versions.where(F.col("measurement") == F.lit(measurement))
         return resolve_versions(versions)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewise.functions.quotes import floor_div
+from quotewise.functions.quotes import floor_div, utc_day
 from quotewise.operators.points import metric_points
 from quotewise.operators.series import MICROS_PER_SECOND, metric_select
 from quotewise.operators.store import resolve_versions, time_bounds
@@ -58,6 +58,9 @@ def spread_store_stream(
     return start_stream(points, write, checkpoint, output_mode=mode, trigger=trigger, state_partitions=state_partitions)
 
 
+# Above this many distinct days in one micro-batch, read the whole time range instead.
+MAX_LISTED_DAYS = 366
+
 SMOOTHED_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -86,10 +89,21 @@ def _window_smoother(points: PointStore, output: str, period_seconds: int, measu
             touched = changed.select(
                 F.explode(F.sequence(sec - (period - 1), sec)).alias("w")
             ).distinct()
-            # Current entries that can fall into a touched window.
+            # Current entries that can fall into a touched window: the days of
+            # those windows only, unless a batch spans very many days.
             first = bounds[0].replace(microsecond=0) - dt.timedelta(seconds=period - 1)
             after = bounds[1].replace(microsecond=0) + dt.timedelta(seconds=period)
-            current = points.current(start=first, stop=after, measurement=measurement)
+            margin = F.make_dt_interval(secs=F.lit(period))
+            reach = F.explode(
+                F.array(utc_day(F.col("time") - margin), utc_day("time"), utc_day(F.col("time") + margin))
+            )
+            days = [r.d for r in changed.select(reach.alias("d")).distinct().limit(MAX_LISTED_DAYS + 1).collect()]
+            current = points.current(
+                start=first,
+                stop=after,
+                measurement=measurement,
+                days=days if len(days) <= MAX_LISTED_DAYS else None,
+            )
             entries = metric_select(current, measurement)
             esec = floor_div(F.unix_micros(F.col("time")), MICROS_PER_SECOND)
             placed = entries.select("field", "value", F.explode(F.sequence(esec - (period - 1), esec)).alias("w"))
