@@ -191,12 +191,11 @@ def subscribed_symbol_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeseries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every stored version into a store, then keep its current table:
-    one row per point, partitioned by day."""
-    out = new_location(spark, "timeseries_upsert")
-    store = PointStore(spark, f"{out}/versions")
-    store.write_versions(tables.read_spread_points(spark, data_dir))
-    return store.compact(f"{out}/current").versions()
+    """Merge the stored versions by measurement and time into the current table:
+    one row per point (its newest version), partitioned by day."""
+    current = PointStore(spark, new_location(spark, "timeseries_upsert"))
+    current.write_versions(sto.resolve_versions(tables.read_spread_points(spark, data_dir)))
+    return current.versions()
 
 
 def retention(spark: SparkSession, data_dir: str) -> DataFrame:
