@@ -19,6 +19,7 @@ from quotewise.operators import points as pts
 from quotewise.operators import series as ser
 from quotewise.operators import spreads as spr
 from quotewise.operators import store as sto
+from quotewise.operators.subscriptions import subscription_coverage as coverage_of
 from quotewise.operators.subscriptions import symbol_subscription as select_subscribed
 from quotewise.schema import DEFAULT_MEASUREMENT, DEFAULT_RETENTION_DAYS, DEFAULT_TOPIC, QUOTE_FIELDS
 from quotewise.plans.loads import decode_topic_to_tables, load_captures_to_tables, relay_captures
@@ -160,6 +161,12 @@ def symbol_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_subscribed(tables.read_captures(spark, data_dir), tables.read_subscriptions(spark, data_dir))
 
 
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol on either side: subscribed, active, quotes on the topic, latest event time."""
+    quotes = msg.decode_quotes(tables.read_messages(spark, data_dir), ("symbol",))
+    return coverage_of(quotes, tables.read_subscriptions(spark, data_dir))
+
+
 def quote_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured quote as one JSON object text, NULL fields written as null."""
     return tables.read_captures(spark, data_dir).select(fq.quote_json().alias("value"))

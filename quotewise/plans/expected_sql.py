@@ -198,6 +198,17 @@ SELECT make_timestamp(ws * 1000000) AS window_start, count(*) AS quotes,
 FROM delays GROUP BY ws
 """
 
+SUBSCRIPTION_COVERAGE = f"""
+WITH {DECODED_MESSAGES},
+counts AS (
+    SELECT symbol, count(*) AS quotes, max({EVENT_TIME}) AS last_event_time
+    FROM decoded WHERE "timestamp" IS NOT NULL GROUP BY symbol
+)
+SELECT coalesce(c.symbol, s.symbol) AS symbol, s.symbol IS NOT NULL AS subscribed, s.active,
+       coalesce(c.quotes, 0) AS quotes, c.last_event_time
+FROM counts c FULL OUTER JOIN subscriptions s ON c.symbol = s.symbol
+"""
+
 QUOTE_SPREAD = f"SELECT {QUOTE_COLUMNS}, ask_price - bid_price AS spread FROM quote_captures"
 
 QUOTE_CAPTURE_LOAD = f'SELECT {QUOTE_COLUMNS}, {EVENT_TIME} AS event_time FROM quote_captures WHERE "timestamp" IS NOT NULL'

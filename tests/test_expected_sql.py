@@ -29,6 +29,7 @@ CASES = {
     "metric_points": (batch.metric_points, expected_sql.METRIC_POINTS),
     "quote_delay_stats": (batch.quote_delay_stats, expected_sql.QUOTE_DELAY_STATS),
     "symbol_subscription": (batch.symbol_subscription, expected_sql.SYMBOL_SUBSCRIPTION),
+    "subscription_coverage": (batch.subscription_coverage, expected_sql.SUBSCRIPTION_COVERAGE),
     "topic_publish": (batch.topic_publish, expected_sql.TOPIC_PUBLISH),
     "subscribed_symbol_points": (batch.subscribed_symbol_points, expected_sql.SUBSCRIBED_SYMBOL_POINTS),
     "timeseries_upsert": (batch.timeseries_upsert, expected_sql.TIMESERIES_UPSERT),
