@@ -240,7 +240,7 @@ def series_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documented read side: resolve, expire after 30 days, select, smooth over 15 s."""
+    """The dashboard read side: resolve, expire after 30 days, select, smooth over 15 s."""
     versions = tables.read_spread_points(spark, data_dir).where(F.col("measurement") == DEFAULT_MEASUREMENT)
     current = sto.resolve_versions(versions)
     kept = sto.retention(current, REPORT_AS_OF, DEFAULT_RETENTION_DAYS)
