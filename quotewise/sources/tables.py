@@ -35,18 +35,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{table_file(name)}"
 
 
+# Scans with more splits than this are left alone: their tasks are already of
+# the usual split size, and dealing them out would shuffle the whole input.
+MAX_SPREAD_SPLITS = 64
+
+
 def spread_out(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over at least ``min_partitions`` tasks when its scan gives fewer.
+    """``df`` dealt round-robin over ``min_partitions`` tasks when its scan gives only a few.
 
     A Parquet file is split by row groups, so a small table written as one
     row group is scanned by a single task, which then also does all the JSON
-    parsing downstream. Large inputs already have many splits and are
-    returned unchanged. The default minimum is the cluster's default
-    parallelism.
+    parsing downstream. Only scans of at most ``MAX_SPREAD_SPLITS`` splits
+    are spread (a few GB at most moves); larger inputs are returned
+    unchanged. The default target is the cluster's default parallelism.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    splits = df.rdd.getNumPartitions()
+    if splits >= want or splits > MAX_SPREAD_SPLITS:
         return df
     return df.repartition(want)
 
