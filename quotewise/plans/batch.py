@@ -211,7 +211,13 @@ def retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the store from captured quotes: new points replace stored ones."""
+    """Backfill the store from captured quotes: new points replace stored ones.
+
+    The dataset's stored series is loaded into a fresh store, the one-second
+    points of the captures are upserted over it (only changed points are
+    written), and the current points are returned. In production the upsert
+    goes straight into the live store: ``PointStore(spark, path).upsert(points)``.
+    """
     store = PointStore(spark, new_location(spark, "spread_backfill"))
     store.write_versions(tables.read_spread_points(spark, data_dir))
     stats = spr.window_spread_stats(tables.read_captures(spark, data_dir), 1)
