@@ -1,7 +1,6 @@
 """Column-level building blocks: decoding, event time, spreads, validation."""
 
 from quotewise.functions.quotes import (
-    decoded_quote,
     event_time,
     floor_div,
     parse_quote,
@@ -16,7 +15,6 @@ from quotewise.functions.quotes import (
 from quotewise.functions.validation import quarantine_reason
 
 __all__ = [
-    "decoded_quote",
     "event_time",
     "floor_div",
     "parse_quote",

@@ -54,22 +54,6 @@ def quote_schema(fields: Iterable[str] | None = None) -> T.StructType:
     return T.StructType([f for f in QUOTE_SCHEMA.fields if f.name in wanted])
 
 
-# JSON text of one object ends at its closing brace; anything after it is extra data.
-ENDS_AT_BRACE = r"\}[ \t\r\n]*$"
-
-
-def one_object_text(text: Column | str) -> Column:
-    """True when ``text`` is valid UTF-8 and ends at a closing brace.
-
-    Spark's JSON reader stops after the first complete value and ignores
-    what follows; this check rejects such extra data. Most values end in
-    ``}``, so the regular expression only runs for the rest.
-    """
-    text = _col(text)
-    ends = F.when(text.endswith("}"), F.lit(True)).otherwise(text.rlike(ENDS_AT_BRACE))
-    return F.is_valid_utf8(text) & ends
-
-
 def parse_quote(text: Column | str, fields: Iterable[str] | None = None) -> Column:
     """Parse JSON text permissively into a quote struct.
 
@@ -78,7 +62,8 @@ def parse_quote(text: Column | str, fields: Iterable[str] | None = None) -> Colu
     other fields keep their values. A string field given another JSON value
     holds that value's JSON text. Text that is not one JSON object gives NULL
     fields. Passing only the ``fields`` a job needs keeps the parser from
-    materializing the rest.
+    materializing the rest. Operators parse through a generator so that the
+    parse runs once per record (see ``operators.messages``).
     """
     return F.from_json(_col(text), quote_schema(fields))
 
@@ -96,19 +81,6 @@ def strict_price(parsed: Column, text: Column | str, name: str) -> Column:
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 
-def decoded_quote(text: Column | str, fields: Iterable[str] | None = None) -> Column:
-    """Parse JSON text into a quote struct with strict price typing."""
-    schema = quote_schema(fields)
-    parsed = parse_quote(text, schema.fieldNames())
-    members = []
-    for f in schema.fields:
-        member = parsed.getField(f.name)
-        if f.name in _PRICE_FIELDS:
-            member = strict_price(member, text, f.name)
-        members.append(member.alias(f.name))
-    return F.struct(*members)
-
-
 def event_time(nanos: Column | str) -> Column:
     """Epoch nanoseconds to a TIMESTAMP, flooring to the microsecond.
 

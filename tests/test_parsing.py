@@ -57,6 +57,7 @@ def test_quarantine_reasons(spark):
         "not json",
         "[{%s}]" % BASE,
         "{%s} trailing" % BASE,
+        "{%s}{\"a\":1}" % BASE,
         b"\xff\xfe{}",  # made-up bytes that are not UTF-8
         "{}",
         '{"timestamp":"2024-01-01T00:00:00Z"}',
@@ -73,7 +74,7 @@ def test_quarantine_reasons(spark):
         '{"bid_price":1,"ask_price":2e3,"bid_size":-2147483648,"conditions":["R","Y"],"timestamp":-5}',
     ]
     got = {r.offset: r.reason for r in message_quarantine(messages(spark, values)).collect()}
-    expected = ["null_value"] + ["not_object"] * 5 + ["no_timestamp"] * 4 + ["bad_field"] * 6
+    expected = ["null_value"] + ["not_object"] * 6 + ["no_timestamp"] * 4 + ["bad_field"] * 6
     assert got == dict(enumerate(expected))
 
 
@@ -92,8 +93,10 @@ def test_decoded_and_quarantined_split_the_topic(spark):
 def test_extra_text_or_bad_bytes_give_no_quote(spark):
     values = [
         "{%s} trailing" % BASE,
+        "{%s}{\"a\":1}" % BASE,
+        "{%s},{\"a\":1}" % BASE,
         "{%s}  \n" % BASE,  # trailing white space is fine
         b'{"bid_price":1,"ask_price":2,"timestamp":5,"note":"\xff"}',  # made-up bytes that are not UTF-8
     ]
     rows = _parsed(spark, values)
-    assert [r["timestamp"] for r in rows] == [None, T0_NS, None]
+    assert [r["timestamp"] for r in rows] == [None, None, None, T0_NS, None]

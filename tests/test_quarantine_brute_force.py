@@ -37,7 +37,12 @@ good_value = {
 def message(draw):
     kind = draw(st.integers(0, 9))
     if kind == 0:
-        return draw(st.sampled_from([None, "", "not json", "[1]", '{"symbol": ', "5", '"x"', "{} x"]))
+        return draw(
+            st.sampled_from(
+                [None, "", "  ", "not json", "[1]", '{"symbol": ', "5", '"x"', "null", "{} x",
+                 '{"timestamp": 1}{"a": 1}', '{"timestamp": 1},{"a": 1}', '{"timestamp": 1} \n']
+            )
+        )
     obj = {}
     for k in KEYS:
         if draw(st.integers(0, 5)) == 0:
