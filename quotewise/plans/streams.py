@@ -29,7 +29,7 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The dataset's message table as an unbounded topic stream from its first record.
 
     Each micro-batch is spread over the cluster's default parallelism before parsing.
@@ -47,7 +47,7 @@ def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the topic stream exactly once, as stored."""
     out = new_location(spark, "topic_stream_source")
     run_to_end(
-        topic_stream(spark, data_dir), batch_table_writer(f"{out}/records"), f"{out}/_checkpoint", state_partitions=_cores(spark)
+        _topic_stream(spark, data_dir), batch_table_writer(f"{out}/records"), f"{out}/_checkpoint", state_partitions=_cores(spark)
     )
     schema = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     return read_batch_table(spark, f"{out}/records", schema).select(*MESSAGE_SCHEMA.fieldNames())
@@ -66,7 +66,7 @@ BATCH_LOG_SCHEMA = T.StructType(
 def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each micro-batch to a function that logs its records with the batch id."""
     out = new_location(spark, "microbatch_sink")
-    stream = topic_stream(spark, data_dir).select("topic", "partition", "offset")
+    stream = _topic_stream(spark, data_dir).select("topic", "partition", "offset")
     run_to_end(stream, batch_table_writer(f"{out}/log"), f"{out}/_checkpoint", state_partitions=_cores(spark))
     return read_batch_table(spark, f"{out}/log", BATCH_LOG_SCHEMA).select("batch_id", "topic", "partition", "offset")
 
@@ -74,7 +74,7 @@ def microbatch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stats(spark: SparkSession, data_dir: str, job: str, mode: str, watermark: str | None) -> DataFrame:
     out = new_location(spark, job)
     run_stats_stream(
-        topic_stream(spark, data_dir),
+        _topic_stream(spark, data_dir),
         mode,
         f"{out}/emitted",
         f"{out}/_checkpoint",
@@ -105,7 +105,7 @@ def spread_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_location(spark, "spread_stream_store")
     store = PointStore(spark, f"{out}/store")
     query = spread_store_stream(
-        topic_stream(spark, data_dir),
+        _topic_stream(spark, data_dir),
         store,
         f"{out}/_checkpoint",
         measurement=DEFAULT_MEASUREMENT,

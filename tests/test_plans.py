@@ -60,3 +60,11 @@ def test_jobs_parse_only_the_fields_they_use(spark, data_root):
         plan = _plan(df)
         assert plan.count("from_json(") == 1
         assert "StructField(timestamp" in plan and "StructField(bid_price" not in plan
+
+
+def test_command_line_lists_every_job():
+    from quotewise.__main__ import jobs
+
+    names = set(jobs())
+    assert {"spread_stats", "moving_average", "spread_stream_store", "topic_publish"} <= names
+    assert "topic_stream" not in names
