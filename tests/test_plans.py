@@ -68,3 +68,12 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"spread_stats", "moving_average", "spread_stream_store", "topic_publish"} <= names
     assert "topic_stream" not in names
+
+
+def test_spread_out_only_touches_scans_with_few_splits(spark, scratch):
+    from quotewise.sources.tables import MAX_SPREAD_SPLITS, spread_out
+
+    few = spark.range(1000).coalesce(1)
+    assert spread_out(few, 8).rdd.getNumPartitions() == 8
+    many = spark.range(1000).repartition(MAX_SPREAD_SPLITS + 1)
+    assert spread_out(many, 1000) is many
