@@ -42,20 +42,30 @@ def spread_store_stream(
     watermark: str | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Start the job that turns a message stream into stored spread points.
 
     ``mode="complete"`` re-sends every window each batch, as a dashboard feed
     would; ``mode="update"`` (the default) sends only changed windows. Both
     give the same store. A ``watermark`` bounds state but drops quotes that
-    arrive later than it.
+    arrive later than it. Without one, state keeps every window for as long as
+    the job runs; ``rocksdb_state`` keeps it in RocksDB instead of memory.
     """
     points = metric_points(stream_spread_stats(messages, window, watermark), measurement)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, batch_id)
 
-    return start_stream(points, write, checkpoint, output_mode=mode, trigger=trigger, state_partitions=state_partitions)
+    return start_stream(
+        points,
+        write,
+        checkpoint,
+        output_mode=mode,
+        trigger=trigger,
+        state_partitions=state_partitions,
+        rocksdb_state=rocksdb_state,
+    )
 
 
 # Above this many distinct days in one micro-batch, read the whole time range instead.

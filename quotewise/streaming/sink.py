@@ -20,6 +20,10 @@ from quotewise.sources.files import rebalanced_for_write
 
 BatchFunction = Callable[[DataFrame, int], None]
 
+# State store kept in RocksDB on local disk and checkpointed to the shared
+# folder, instead of in executor memory: for state that keeps every window.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(
     stream: DataFrame,
@@ -30,6 +34,7 @@ def start_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
     """Start ``stream`` and call ``fn(batch_df, batch_id)`` once per micro-batch.
 
@@ -44,24 +49,36 @@ def start_stream(
     stateful operators and the batches handed to ``fn``); the session's
     setting is restored once the query has started. Stateful streams cannot
     coalesce partitions adaptively, and a checkpoint keeps the number of its
-    first start, so choose it for the state's size.
+    first start, so choose it for the state's size. ``rocksdb_state`` keeps
+    this query's state in RocksDB rather than in executor memory, for state
+    that grows for as long as the job runs; like the partition count, the
+    choice belongs to the checkpoint from its first start.
     """
     writer = stream.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    if not state_partitions:
+    settings = {}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+    if not settings:
         return writer.start()
     spark = stream.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(int(state_partitions)))
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         # The query runs on a copy of the session taken at start.
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_to_end(

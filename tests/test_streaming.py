@@ -207,3 +207,19 @@ def test_store_is_the_same_in_complete_and_update_mode(spark, scratch):
         currents.append(spark_rows(store.current().drop("batch_id")))
     assert_same_rows(currents[0], currents[1], "modes")
     assert len(currents[0]) == 5
+
+
+def test_store_job_with_rocksdb_state(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    _stage(spark, topic)
+    store = PointStore(spark, os.path.join(scratch, "store"))
+    query = spread_store_stream(
+        read_topic(spark, path=topic, max_per_trigger=2), store, os.path.join(scratch, "ck"),
+        trigger={"availableNow": True}, state_partitions=2, rocksdb_state=True,
+    )
+    query.awaitTermination()
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(k.startswith("rocksdb") for k in metrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    expected = spread_stats(spark.read.parquet(topic), 1)
+    assert store.current().count() == expected.count() == 5
