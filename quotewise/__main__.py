@@ -28,7 +28,9 @@ def jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
-    parser = argparse.ArgumentParser(prog="python -m quotewise", description="Run a quotewise job over a dataset folder.")
+    parser = argparse.ArgumentParser(
+        prog="python -m quotewise", description="Run a quotewise job over a dataset folder."
+    )
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("data_dir", help="folder holding quote_messages.parquet and the other tables")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")

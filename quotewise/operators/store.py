@@ -69,7 +69,9 @@ def retention_cut(as_of: dt.datetime | str, keep_days: int = DEFAULT_RETENTION_D
     return as_utc(as_of) - dt.timedelta(days=keep_days)
 
 
-def retention_filter(as_of: dt.datetime | str, keep_days: int = DEFAULT_RETENTION_DAYS, time_col: str = "time") -> Column:
+def retention_filter(
+    as_of: dt.datetime | str, keep_days: int = DEFAULT_RETENTION_DAYS, time_col: str = "time"
+) -> Column:
     """Predicate keeping rows at or after the retention cut (a row exactly at the cut stays)."""
     return F.col(time_col) >= F.lit(retention_cut(as_of, keep_days))
 

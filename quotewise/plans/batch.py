@@ -188,7 +188,8 @@ def quote_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscribed_symbol_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-measurement points of active symbols, upserted into a store and read back."""
-    points = pts.subscribed_symbol_points(tables.read_messages(spark, data_dir), tables.read_subscriptions(spark, data_dir), 1)
+    messages, subscriptions = tables.read_messages(spark, data_dir), tables.read_subscriptions(spark, data_dir)
+    points = pts.subscribed_symbol_points(messages, subscriptions, 1)
     store = PointStore(spark, new_location(spark, "subscribed_symbol_points"))
     store.upsert(points)
     return store.current().select(*POINT_COLUMNS)

@@ -59,7 +59,8 @@ def load_captures_to_tables(captures: DataFrame, out: str) -> tuple[str, str]:
     """
     quotes_path, quarantine_path = f"{out}/quotes", f"{out}/quarantine"
     rows = captures.select(*QUOTE_FIELDS)
-    typed = msg.with_event_day(rows.where(F.col("timestamp").isNotNull()).withColumn("event_time", event_time("timestamp")))
+    timed = rows.where(F.col("timestamp").isNotNull()).withColumn("event_time", event_time("timestamp"))
+    typed = msg.with_event_day(timed)
     rebalanced_for_write(typed, "event_day").write.partitionBy("event_day").parquet(quotes_path)
     rows.where(F.col("timestamp").isNull()).write.parquet(quarantine_path)
     return quotes_path, quarantine_path

@@ -47,7 +47,10 @@ def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the topic stream exactly once, as stored."""
     out = new_location(spark, "topic_stream_source")
     run_to_end(
-        _topic_stream(spark, data_dir), batch_table_writer(f"{out}/records"), f"{out}/_checkpoint", state_partitions=_cores(spark)
+        _topic_stream(spark, data_dir),
+        batch_table_writer(f"{out}/records"),
+        f"{out}/_checkpoint",
+        state_partitions=_cores(spark),
     )
     schema = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     return read_batch_table(spark, f"{out}/records", schema).select(*MESSAGE_SCHEMA.fieldNames())

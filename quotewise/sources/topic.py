@@ -74,7 +74,13 @@ def _records(values: DataFrame, topic: str) -> DataFrame:
     return values.select(F.lit(topic).alias("topic"), F.col("value").cast("binary").alias("value"))
 
 
-def publish(values: DataFrame, *, bootstrap_servers: str | None = None, path: str | None = None, topic: str = DEFAULT_TOPIC) -> None:
+def publish(
+    values: DataFrame,
+    *,
+    bootstrap_servers: str | None = None,
+    path: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+) -> None:
     """Append each row's ``value`` as one unkeyed record to ``topic``.
 
     Without a broker the records are appended as Parquet files to ``path``.

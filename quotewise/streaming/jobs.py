@@ -158,7 +158,9 @@ def moving_average_stream(
     mine = versions.where(F.col("measurement") == F.lit(measurement))
     newest = resolve_versions(mine)
     fn = _window_smoother(points, output, period_seconds, measurement)
-    return start_stream(newest, fn, checkpoint, output_mode="update", trigger=trigger, state_partitions=state_partitions)
+    return start_stream(
+        newest, fn, checkpoint, output_mode="update", trigger=trigger, state_partitions=state_partitions
+    )
 
 
 def smoothed_result(spark: SparkSession, output: str, period_seconds: int = DEFAULT_SMOOTHING_SECONDS) -> DataFrame:
