@@ -7,7 +7,7 @@ two implementations can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm import licenses, quality, secrets
@@ -17,13 +17,13 @@ from quotewise.llm.common import read_documents
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts and digest of the known formats, places of all."""
     found = secrets.find_secrets(read_documents(spark, data_dir))
-    counts = [
-        F.size(F.filter("known_secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for kind, *_ in secrets.KNOWN_FORMATS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *counts,
+        *[count(kind) for kind, *_ in secrets.KNOWN_FORMATS],
         F.sha2(secrets.spans_text(F.col("known_secrets")), 256).alias("base_sha256"),
         secrets.spans_text(secrets.all_secrets()).alias("spans"),
     )
