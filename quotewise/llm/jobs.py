@@ -7,11 +7,21 @@ two implementations can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewise.llm import licenses, quality, secrets
+from quotewise.llm import bpe, cotraining, exact, licenses, near, packing, passages, quality, secrets, sharding
 from quotewise.llm.common import read_documents
+from quotewise.sources.tables import table_path
+
+SHARDS = 64
+
+
+def tokenizer_path(name: str) -> str:
+    """The file ``name`` in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +58,40 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("license_labels", ",").alias("labels"),
         F.col("license_score").alias("score"),
     )
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the ``labels`` table."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels"))
+    return cotraining.score_quality(docs, cotraining.train_quality_model(docs, labels))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, word for word or nearly so."""
+    return passages.find_repeated_passages(read_documents(spark, data_dir))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, packed into sequences of at most 2048."""
+    return packing.pack(packing.token_pieces(read_documents(spark, data_dir), tokenizer_path("word_bpe_49k.json")))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of its equals stays."""
+    return exact.find_copies(read_documents(spark, data_dir))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document."""
+    shards = [f"shard-{i:04d}" for i in range(SHARDS)]
+    return sharding.assign_shards(read_documents(spark, data_dir), shards).select("doc_id", "slot", "shard")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document, encoded and decoded again."""
+    return bpe.encode_digests(read_documents(spark, data_dir), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies and number of links of every document."""
+    return near.join_similar(read_documents(spark, data_dir))
