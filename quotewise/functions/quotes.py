@@ -68,6 +68,25 @@ def parse_quote(text: Column | str, fields: Iterable[str] | None = None) -> Colu
     return F.from_json(_col(text), quote_schema(fields))
 
 
+def parse_alone(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed with ``schema`` if it is exactly one JSON object in valid UTF-8, else NULL.
+
+    The text is read as ``[text, {"__end": true}]``. Only one whole object
+    leaves the marker as the second and last element: further values, a
+    stray bracket or trailing text do not. Use the result through a generator,
+    so that it is computed once.
+    """
+    marked = T.StructType([*schema.fields, T.StructField("__end", T.BooleanType())])
+    framed = F.concat(F.lit("["), text, F.lit(',{"__end":true}]'))
+    values = F.from_json(framed, T.ArrayType(marked), {"allowSingleQuotes": "false"})
+    return F.when(F.is_valid_utf8(text), values)
+
+
+def lone_object(values: Column) -> Column:
+    """The object in the result of :func:`parse_alone`, NULL when there is not exactly one."""
+    return F.when((F.size(values) == 2) & F.get(values, 1)["__end"], F.get(values, 0))
+
+
 def strict_price(parsed: Column, text: Column | str, name: str) -> Column:
     """A parsed price, NULL when the JSON held a quoted string.
 
@@ -77,7 +96,9 @@ def strict_price(parsed: Column, text: Column | str, name: str) -> Column:
     """
     text = _col(text)
     non_finite = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
-    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
+    # With the bare tokens gone, what is left under the key is the quoted string.
+    plain = F.regexp_replace(text, r":\s*[+-]?(NaN|INF|Infinity)", ":null")
+    quoted = F.try_variant_get(F.try_parse_json(plain), f"$.{name}", "string").isNotNull()
     return F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(parsed)
 
 

@@ -1,10 +1,8 @@
 """Validation of topic messages: why a record cannot give a usable quote.
 
-The message text is parsed once, wrapped in ``[...]``, as an array of
-structs whose quote fields are all typed VARIANT. A VARIANT field accepts any
-JSON value, so the parse only fails on text that is not JSON; the text is
-exactly one JSON object when the array holds exactly one non-null struct
-(back-to-back objects, trailing text, a bare array or scalar all fail). The
+The message text is parsed once, as a struct whose quote fields are all typed
+VARIANT. A VARIANT field accepts any JSON value, so the parse only fails on
+text that is not exactly one JSON object. The
 VARIANT of each field then tells its JSON type (string, integer, decimal,
 double, boolean, array, object or null), so a quoted number or a string in
 place of a list is told apart from the real thing without leaving the JVM.
@@ -17,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotewise.functions.quotes import _col, payload_text
+from quotewise.functions.quotes import _col, lone_object, parse_alone, payload_text
 from quotewise.schema import QUOTE_FIELDS
 
 # Reasons, in the order they are tested; the first that applies is reported.
@@ -30,17 +28,12 @@ REASONS = (NULL_VALUE, NOT_OBJECT, NO_TIMESTAMP, BAD_FIELD)
 _STRING_FIELDS = ("symbol", "bid_exchange", "ask_exchange", "tape")
 _PRICE_FIELDS = ("bid_price", "ask_price")
 _SIZE_FIELDS = ("bid_size", "ask_size")
-TYPED_SCHEMA = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in QUOTE_FIELDS]))
+TYPED_SCHEMA = T.StructType([T.StructField(f, T.VariantType()) for f in QUOTE_FIELDS])
 
 
 def typed_fields(value: Column | str = "value") -> Column:
-    """The message text read as ``[text]``: an array of quote structs with VARIANT fields.
-
-    NULL when the text is not JSON; one non-null element exactly when the
-    text is one JSON object.
-    """
-    text = payload_text(_col(value))
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), TYPED_SCHEMA)
+    """The message text parsed by :func:`parse_alone`, with VARIANT fields."""
+    return parse_alone(payload_text(_col(value)), TYPED_SCHEMA)
 
 
 def _type_of(field: Column) -> Column:
@@ -76,10 +69,9 @@ def quarantine_reason(value: Column | str = "value", fields: Column | None = Non
     the checks read it a dozen times, so a plan should compute it once.
     """
     value = _col(value)
-    text = payload_text(value)
     parsed = typed_fields(value) if fields is None else fields
-    q = F.get(parsed, 0)
-    is_object = F.is_valid_utf8(text) & (F.size(parsed) == 1) & q.isNotNull()
+    q = lone_object(parsed)
+    is_object = q.isNotNull()
     has_timestamp = _is_integer(_type_of(q.getField("timestamp")))
 
     checks = []

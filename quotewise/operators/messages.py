@@ -6,9 +6,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quotewise.functions.quotes import event_time, payload_text, quote_schema, strict_price, utc_day
+from quotewise.functions.quotes import (
+    event_time,
+    lone_object,
+    parse_alone,
+    payload_text,
+    quote_schema,
+    strict_price,
+    utc_day,
+)
 from quotewise.functions.validation import quarantine_reason, typed_fields
 from quotewise.schema import QUOTE_FIELDS
 
@@ -18,11 +25,9 @@ RECORD_KEY = ("topic", "partition", "offset")
 def _parsed(messages: DataFrame, fields: Iterable[str] | None, keep: Iterable[str]) -> DataFrame:
     """Parse each message once into a struct column ``q`` next to ``keep``.
 
-    The text is read as ``[text]``, an array of quotes: it is a quote exactly
-    when the array holds one element (the text is one JSON object) and the
-    bytes are valid UTF-8; anything else (back-to-back objects, trailing
-    text, a bare array or scalar, invalid JSON) gives NULL fields. Mistyped
-    fields are NULL while the other fields of the object keep their values.
+    A text that is not exactly one JSON object in valid UTF-8 gives NULL
+    fields (see ``functions.quotes.parse_alone``). Mistyped fields are NULL
+    while the other fields of the object keep their values.
 
     The parser runs inside a generator over a one-element array, and fields
     are only read from its output. Catalyst would otherwise rewrite each field
@@ -33,13 +38,9 @@ def _parsed(messages: DataFrame, fields: Iterable[str] | None, keep: Iterable[st
     keep = list(keep)
     schema = quote_schema(fields)
     text = payload_text(F.col("value"))
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    raw = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(as_array.alias("_a")))))
-    one = raw.select(
-        *keep,
-        "_text",
-        F.when(F.is_valid_utf8("_text") & (F.size("_a") == 1), F.get(F.col("_a"), 0)).alias("_q"),
-    )
+    values = parse_alone(text, schema)
+    raw = messages.select(*keep, text.alias("_text"), F.inline(F.array(F.struct(values.alias("_a")))))
+    one = raw.select(*keep, "_text", lone_object(F.col("_a")).alias("_q"))
     members = []
     for f in schema.fields:
         member = F.col(f"_q.{f.name}")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewise.functions.quotes import spread, window_start_seconds
-from quotewise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from quotewise.operators.messages import _parsed
 from quotewise.operators.subscriptions import active_subscriptions
 from quotewise.schema import DEFAULT_MEASUREMENT
@@ -29,7 +28,6 @@ def subscribed_symbol_points(
     messages: DataFrame,
     subscriptions: DataFrame,
     size_seconds: int = 1,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Points per measurement for the quotes of actively subscribed symbols.
 
@@ -55,7 +53,7 @@ def subscribed_symbol_points(
         F.count("spread").alias("cs"),
         F.count(F.lit(1)).alias("n"),
     )
-    subs = bounded_broadcast(active_subscriptions(subscriptions).select("symbol", "measurement"), broadcast_rows)
+    subs = active_subscriptions(subscriptions).select("symbol", "measurement")
     joined = partial.join(subs, on="symbol", how="inner")
     merged = joined.groupBy("measurement", "ws").agg(
         F.min("mn").alias("min_spread"),

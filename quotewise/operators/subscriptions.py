@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -13,20 +12,18 @@ def active_subscriptions(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(F.col("active"))
 
 
-def symbol_subscription(
-    quotes: DataFrame, subscriptions: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def symbol_subscription(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Quotes whose symbol equals an actively subscribed symbol exactly.
 
     Case and white space matter; NULL symbols never match. Repeated quotes
     stay repeated and every column is copied unchanged. This stands in for
     subscribing to a feed symbol by symbol.
 
-    The active symbols are broadcast when there are at most
-    ``broadcast_rows`` of them; otherwise both sides are shuffled on the
-    symbol, and adaptive execution splits a hot symbol's partition.
+    Spark broadcasts the active symbols if their size allows it; otherwise both
+    sides are shuffled on the symbol, and adaptive execution splits a hot
+    symbol's partition.
     """
-    symbols = bounded_broadcast(active_subscriptions(subscriptions).select("symbol").distinct(), broadcast_rows)
+    symbols = active_subscriptions(subscriptions).select("symbol").distinct()
     return quotes.join(symbols, on="symbol", how="left_semi").select(*quotes.columns)
 
 

@@ -67,12 +67,7 @@ def quote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_location(spark, "quote_decode")
     quotes_path, _ = decode_topic_to_tables(
-        read_topic(
-            spark,
-            path=data_dir,
-            file_glob=tables.table_file(tables.QUOTE_MESSAGES),
-            min_partitions=spark.sparkContext.defaultParallelism,
-        ),
+        read_topic(spark, path=tables.stream_path(data_dir, tables.QUOTE_MESSAGES)),
         out,
     )
     return spark.read.parquet(quotes_path).select(*msg.RECORD_KEY, *QUOTE_FIELDS, "event_time")

@@ -30,16 +30,11 @@ def _cores(spark: SparkSession) -> int:
 
 
 def _topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The dataset's message table as an unbounded topic stream from its first record.
-
-    Each micro-batch is spread over the cluster's default parallelism before parsing.
-    """
+    """The dataset's message table as an unbounded topic stream from its first record."""
     return read_topic(
         spark,
-        path=data_dir,
-        file_glob=tables.table_file(tables.QUOTE_MESSAGES),
+        path=tables.stream_path(data_dir, tables.QUOTE_MESSAGES),
         max_per_trigger=max_files_per_trigger,
-        min_partitions=spark.sparkContext.defaultParallelism,
     )
 
 
@@ -122,7 +117,7 @@ def spread_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 15-second means advancing by one second over stored points read as a stream."""
     out = new_location(spark, "moving_average_stream")
-    versions = read_files_stream(spark, VERSION_SCHEMA, data_dir, tables.table_file(tables.SPREAD_POINTS))
+    versions = read_files_stream(spark, VERSION_SCHEMA, tables.stream_path(data_dir, tables.SPREAD_POINTS))
     query = smooth_stream(
         versions,
         PointStore(spark, f"{out}/points"),

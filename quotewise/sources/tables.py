@@ -35,45 +35,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{table_file(name)}"
 
 
-# Scans with more splits than this are left alone: their tasks are already of
-# the usual split size, and dealing them out would shuffle the whole input.
-MAX_SPREAD_SPLITS = 64
-
-
-def spread_out(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` dealt round-robin over ``min_partitions`` tasks when its scan gives only a few.
-
-    A Parquet file is split by row groups, so a small table written as one
-    row group is scanned by a single task, which then also does all the JSON
-    parsing downstream. Only scans of at most ``MAX_SPREAD_SPLITS`` splits
-    are spread (a few GB at most moves); larger inputs are returned
-    unchanged. The default target is the cluster's default parallelism.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= want or splits > MAX_SPREAD_SPLITS:
-        return df
-    return df.repartition(want)
-
-
-def read_table(spark: SparkSession, base: str, name: str, balance: bool = False) -> DataFrame:
-    """Read table ``name`` of the dataset folder ``base`` with its fixed schema.
-
-    With ``balance`` a scan that yields fewer tasks than the cluster's
-    parallelism is spread out (see :func:`spread_out`).
-    """
+def stream_path(base: str, name: str) -> str:
+    """The table's path as a pattern, which a stream accepts for a file and for a folder of files alike."""
+    path = table_path(base, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` of the dataset folder ``base`` with its fixed schema."""
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(base, name))
-    return spread_out(df) if balance else df
+    return reader.parquet(table_path(base, name))
 
 
 def read_messages(spark: SparkSession, base: str) -> DataFrame:
-    """The topic mirror. Every job parses its JSON values, so a small scan is spread out."""
-    return read_table(spark, base, QUOTE_MESSAGES, balance=True)
+    """The topic mirror."""
+    return read_table(spark, base, QUOTE_MESSAGES)
 
 
 def read_captures(spark: SparkSession, base: str) -> DataFrame:

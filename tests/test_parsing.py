@@ -3,7 +3,7 @@
 import math
 
 from quotewise.operators.messages import message_quarantine, payload_decode, quote_flatten, quote_json_parse
-from tests.helpers import T0_NS, messages
+from tests.helpers import T0_NS, messages, quote_text
 
 BASE = '"bid_price":1,"ask_price":2,"timestamp":%d' % T0_NS
 
@@ -100,3 +100,23 @@ def test_extra_text_or_bad_bytes_give_no_quote(spark):
     ]
     rows = _parsed(spark, values)
     assert [r["timestamp"] for r in rows] == [None, None, None, T0_NS, None]
+
+
+def test_only_one_whole_json_object_is_a_quote(spark):
+    """Deliberately malformed texts, made up for the test."""
+    from quotewise.operators.messages import decode_quotes, message_quarantine
+
+    good = quote_text(1.0, 2.0, T0_NS)
+    bad = [good + "]", good + "] junk", "{'timestamp':5}", good + good, f"{good},{good}", f"[{good}]", "null", "5", good + ","]
+    df = messages(spark, [good, *bad])
+    assert [r.offset for r in decode_quotes(df).collect()] == [0]
+    reasons = {r.offset: r.reason for r in message_quarantine(df).collect()}
+    assert reasons == {i: "not_object" for i in range(1, len(bad) + 1)}
+
+
+def test_nan_price_beside_a_nested_key_of_the_same_name(spark):
+    from quotewise.operators.messages import decode_quotes
+
+    texts = ['{"x":{"bid_price":"a"},"bid_price":NaN,"timestamp":5}', '{"bid_price":"NaN","timestamp":5}']
+    prices = [r.bid_price for r in decode_quotes(messages(spark, texts)).orderBy("offset").collect()]
+    assert prices[0] != prices[0] and prices[1] is None

@@ -2,6 +2,7 @@
 
 from quotewise.operators.spreads import spread_stats
 from quotewise.sources import tables
+from quotewise.sources.topic import read_topic
 
 
 def _plan(df):
@@ -42,10 +43,10 @@ def test_subscription_joins_give_the_same_rows_without_broadcast(spark, data_roo
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        shuffled = symbol_subscription(caps, subs, broadcast_rows=0)
+        shuffled = symbol_subscription(caps, subs)
         assert "BroadcastHashJoin" not in _plan(shuffled)
         assert_same_rows(spark_rows(shuffled), broadcast_semi, "semi join")
-        assert_same_rows(spark_rows(subscribed_symbol_points(msgs, subs, broadcast_rows=0)), broadcast_points, "points")
+        assert_same_rows(spark_rows(subscribed_symbol_points(msgs, subs)), broadcast_points, "points")
     finally:
         for k, v in saved.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
@@ -70,10 +71,9 @@ def test_command_line_lists_every_job():
     assert "topic_stream" not in names
 
 
-def test_spread_out_only_touches_scans_with_few_splits(spark, scratch):
-    from quotewise.sources.tables import MAX_SPREAD_SPLITS, spread_out
+def test_topic_is_parsed_where_it_is_read(spark, data_root):
+    from quotewise.operators.messages import quote_json_parse
 
-    few = spark.range(1000).coalesce(1)
-    assert spread_out(few, 8).rdd.getNumPartitions() == 8
-    many = spark.range(1000).repartition(MAX_SPREAD_SPLITS + 1)
-    assert spread_out(many, 1000) is many
+    d = f"{data_root}/sf0.001"
+    for messages in (tables.read_messages(spark, d), read_topic(spark, path=f"{d}/quote_messages.parquet", stream=False)):
+        assert "Exchange" not in _plan(quote_json_parse(messages))

@@ -223,3 +223,22 @@ def test_store_job_with_rocksdb_state(spark, scratch):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     expected = spread_stats(spark.read.parquet(topic), 1)
     assert store.current().count() == expected.count() == 5
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch):
+    from quotewise.plans import batch, streams
+
+    source, folder = f"{data_root}/sf0.001", f"{scratch}/data"
+    for name in ("quote_messages", "spread_points"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (
+        streams.topic_stream_source,
+        streams.microbatch_sink,
+        streams.complete_mode_stats,
+        streams.update_mode_stats,
+        streams.watermark,
+        streams.spread_stream_store,
+        streams.moving_average_stream,
+        batch.quote_decode,
+    ):
+        assert job(spark, folder).count() == job(spark, source).count() > 0, job.__name__
