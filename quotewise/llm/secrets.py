@@ -37,6 +37,8 @@ HINTS = {
 RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+#: Weight of a pair's character classes beside the pair itself.
+BACK_OFF = 0.2
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -89,12 +91,21 @@ def train_pair_models(samples: DataFrame) -> list[float]:
         if r["b"] and r["b"] in ALPHABET and r["a"] in ALPHABET:
             counts[r["is_random"], ALPHABET.index(r["a"]) + 1 if r["a"] else 0, ALPHABET.index(r["b"]) + 1] = r["count"]
     size = len(ALPHABET) + 1
-    table = []
-    for before in range(size):
-        rows = [[counts[label, before, after] + 0.5 for after in range(size)] for label in (True, False)]
-        totals = [sum(row) for row in rows]
-        table += [math.log(r / totals[0]) - math.log(o / totals[1]) for r, o in zip(*rows)]
-    return table
+    # Pairs never seen are judged by their classes: start, capital, small letter, digit, other.
+    kinds = [0] + [1 if c.isupper() else 2 if c.islower() else 3 if c.isdigit() else 4 for c in ALPHABET]
+    by_kind = Counter()
+    for (label, before, after), n in counts.items():
+        by_kind[label, kinds[before], kinds[after]] += n
+    width = Counter(kinds)
+
+    def chance(label: bool, before: int, after: int) -> float:
+        pairs = sum(counts[label, before, x] for x in range(size))
+        classes = sum(by_kind[label, kinds[before], x] + 1 for x in range(1, 5))
+        of_class = (by_kind[label, kinds[before], kinds[after]] + 1) / classes / width[kinds[after]]
+        return (1 - BACK_OFF) * counts[label, before, after] / max(1, pairs) + BACK_OFF * of_class
+
+    cells = [(before, after) for before in range(size) for after in range(size)]
+    return [math.log(chance(True, *cell) / chance(False, *cell)) for cell in cells]
 
 
 def random_score(token: Column, model: list[float]) -> Column:
