@@ -21,13 +21,25 @@ from quotewise.llm.common import save_and_read, text_or_empty
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """Parts of ``word`` with the same ids as the whole; more words share them than share the word.
+
+    The tokenizer ignores case, and takes a full stop or comma after a letter on its own.
+    """
+    if not word.isascii():
+        return (word,)
+    if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        return word[:-1].lower(), word[-1]
+    return (word.lower(),)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The pieces of every text: ``doc_id, piece, start, length, ids_crc32``.
 
     A text's ids are those of the tokenizer without special tokens, then
     ``end_id``; only longer ones are cut, every ``capacity`` ids. ``ids_crc32``
     is taken over unsigned 32-bit little-endian ids. Null counts as empty. The
-    tokenizer must treat words apart by white space on their own.
+    tokenizer must treat words apart by white space on their own and ignore case.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -43,9 +55,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
         def ids_of(text: str) -> bytes:
             words = text.replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in known})
-            for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            parts = {w: _parts(w) for w in words if w not in known}
+            new = list({p for ps in parts.values() for p in ps if p not in known})
+            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+                known[part] = np.array(found.ids, "<u4").tobytes()
+            for word, ps in parts.items():
+                known[word] = b"".join([known[p] for p in ps])
             return b"".join([known[w] for w in words]) + end
 
         for batch in batches:
