@@ -39,7 +39,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     A text's ids are those of the tokenizer without special tokens, then
     ``end_id``; only longer ones are cut, every ``capacity`` ids. ``ids_crc32``
     is taken over unsigned 32-bit little-endian ids. Null counts as empty. The
-    tokenizer must treat words apart by white space on their own and ignore case.
+    tokenizer must treat words apart by white space on their own, ignore case and
+    mark the last token of a word with ``</w>``.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -51,14 +52,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
         tokenizer = Tokenizer.from_str(content.value)
         tokenizer.encode_special_tokens = True
+        vocabulary = tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         known: dict[str, bytes] = {}
 
+        def learn(parts: list[str]) -> None:
+            # Plain words are encoded as one text and told apart by their last tokens: that costs less.
+            plain = [p for p in parts if p.isascii() and p.isalpha()]
+            other = [p for p in parts if not (p.isascii() and p.isalpha())]
+            together, *alone = tokenizer.encode_batch_fast([" ".join(plain), *other], add_special_tokens=False)
+            ids, start = np.array(together.ids, "<u4"), 0
+            for part, stop in zip(plain, np.flatnonzero(ends_word[ids]) + 1, strict=True):
+                known[part], start = ids[start:stop].tobytes(), stop
+            for part, found in zip(other, alone):
+                known[part] = np.array(found.ids, "<u4").tobytes()
+
         def ids_of(text: str) -> bytes:
             words = text.replace("\n", " ").split(" ")
             parts = {w: _parts(w) for w in words if w not in known}
-            new = list({p for ps in parts.values() for p in ps if p not in known})
-            for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[part] = np.array(found.ids, "<u4").tobytes()
+            learn(list({p for ps in parts.values() for p in ps if p not in known}))
             for word, ps in parts.items():
                 known[word] = b"".join([known[p] for p in ps])
             return b"".join([known[w] for w in words]) + end
