@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.schema import DEFAULT_RETENTION_DAYS
+from quotewise.schema import DEFAULT_RETENTION_DAYS, METRICS
 
 POINT_KEY = ("measurement", "time")
 
@@ -94,6 +94,34 @@ def upsert_points(current: DataFrame, new: DataFrame, key: Sequence[str] = POINT
     return kept.unionByName(new.select(*cols))
 
 
+def audit_points(expected: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Times at which ``stored`` disagrees with ``expected``: ``time, status, expected_size, stored_size``.
+
+    Both sides hold one row per ``time`` with the four metrics. ``status`` is ``missing``
+    (not stored), ``extra`` (stored only) or ``different``: another count, or a metric
+    further off than ``tolerance``. NULL equals only NULL, and NaN only NaN.
+    """
+    e, s = (df.select("time", *METRICS).alias(name) for df, name in ((expected, "e"), (stored, "s")))
+    differs = F.col("e.sample_size") != F.col("s.sample_size")
+    for metric in METRICS:
+        if metric != "sample_size":
+            a, b = F.col(f"e.{metric}"), F.col(f"s.{metric}")
+            differs |= ~a.eqNullSafe(b) & F.coalesce(F.abs(a - b) > tolerance, F.lit(True))
+    status = (
+        F.when(F.col("s.time").isNull(), "missing").when(F.col("e.time").isNull(), "extra").when(differs, "different")
+    )
+    return (
+        e.join(s, F.col("e.time") == F.col("s.time"), "full")
+        .select(
+            F.coalesce("e.time", "s.time").alias("time"),
+            status.alias("status"),
+            F.col("e.sample_size").alias("expected_size"),
+            F.col("s.sample_size").alias("stored_size"),
+        )
+        .where(F.col("status").isNotNull())
+    )
+
+
 def changed_points(new: DataFrame, current: DataFrame) -> DataFrame:
     """Rows of ``new`` that are absent from ``current`` or differ from it in any column.
 

@@ -206,6 +206,20 @@ def retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return sto.retention(tables.read_spread_points(spark, data_dir), REPORT_AS_OF, DEFAULT_RETENTION_DAYS)
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store rewritten with one current row per point and without points past their retention."""
+    store = PointStore(spark, new_location(spark, "store_compaction"))
+    store.write_versions(tables.read_spread_points(spark, data_dir))
+    return store.compact(new_location(spark, "store_compaction"), REPORT_AS_OF).versions()
+
+
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds whose stored point is missing, differs from the topic's quotes or has none."""
+    expected = spread_stats(spark, data_dir).withColumnRenamed("window_start", "time")
+    versions = tables.read_spread_points(spark, data_dir).where(F.col("measurement") == DEFAULT_MEASUREMENT)
+    return sto.audit_points(expected, sto.resolve_versions(versions))
+
+
 def spread_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the store from captured quotes: new points replace stored ones.
 

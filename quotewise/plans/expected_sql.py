@@ -252,6 +252,29 @@ FROM spread_points
 WHERE epoch_us(time) >= epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00') - 30 * 86400 * 1000000::BIGINT
 """
 
+STORE_COMPACTION = f"""
+WITH {CURRENT_POINTS}
+SELECT * FROM current_points WHERE epoch_us(time) >= epoch_us(TIMESTAMP '2026-02-14 00:00:00')
+"""
+
+STORE_AUDIT = f"""
+WITH {CURRENT_POINTS},
+e AS (SELECT window_start AS time, * EXCLUDE (window_start) FROM ({SPREAD_STATS})),
+s AS (SELECT * FROM current_points WHERE measurement = 'testmeasurement'),
+compared AS (
+    SELECT coalesce(e.time, s.time) AS time,
+        CASE WHEN s.time IS NULL THEN 'missing' WHEN e.time IS NULL THEN 'extra'
+            WHEN e.sample_size <> s.sample_size
+                OR (e.min_spread IS DISTINCT FROM s.min_spread AND coalesce(abs(e.min_spread - s.min_spread) > 1e-6, true))
+                OR (e.max_spread IS DISTINCT FROM s.max_spread AND coalesce(abs(e.max_spread - s.max_spread) > 1e-6, true))
+                OR (e.avg_spread IS DISTINCT FROM s.avg_spread AND coalesce(abs(e.avg_spread - s.avg_spread) > 1e-6, true))
+            THEN 'different' END AS status,
+        e.sample_size AS expected_size, s.sample_size AS stored_size
+    FROM e FULL JOIN s ON e.time = s.time
+)
+SELECT * FROM compared WHERE status IS NOT NULL
+"""
+
 SPREAD_BACKFILL = f"""
 WITH {CURRENT_POINTS},
 new_points AS (

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from quotewise.functions.quotes import utc_day
 from quotewise.operators.store import as_utc, changed_points, resolve_versions, retention_cut, time_bounds
-from quotewise.schema import POINT_SCHEMA, VERSION_SCHEMA
+from quotewise.schema import DEFAULT_RETENTION_DAYS, POINT_SCHEMA, VERSION_SCHEMA
 from quotewise.sources.files import rebalanced_for_write
 
 _STORED_SCHEMA = T.StructType(list(VERSION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
@@ -135,10 +135,17 @@ class PointStore:
             versions = versions.where(F.col("measurement") == F.lit(measurement))
         return resolve_versions(versions)
 
-    def compact(self, path: str) -> "PointStore":
-        """Write the current points, one version each, to a new store at ``path``."""
+    def compact(
+        self, path: str, as_of: dt.datetime | str | None = None, keep_days: int = DEFAULT_RETENTION_DAYS
+    ) -> "PointStore":
+        """Write the current points, one version each, to a new store at ``path``.
+
+        With ``as_of``, points older than ``keep_days`` before it are left out. The new
+        store is returned once it is complete; switch readers and writers to it then.
+        Points keep their batch ids, so later writes still replace them.
+        """
         target = PointStore(self.spark, path)
-        target.write_versions(self.current())
+        target.write_versions(self.current() if as_of is None else self.retained(as_of, keep_days))
         return target
 
     def retained(self, as_of: dt.datetime | str, keep_days: int, measurement: str | None = None) -> DataFrame:

@@ -34,6 +34,8 @@ CASES = {
     "subscribed_symbol_points": (batch.subscribed_symbol_points, expected_sql.SUBSCRIBED_SYMBOL_POINTS),
     "timeseries_upsert": (batch.timeseries_upsert, expected_sql.TIMESERIES_UPSERT),
     "retention": (batch.retention, expected_sql.RETENTION),
+    "store_compaction": (batch.store_compaction, expected_sql.STORE_COMPACTION),
+    "store_audit": (batch.store_audit, expected_sql.STORE_AUDIT),
     "spread_backfill": (batch.spread_backfill, expected_sql.SPREAD_BACKFILL),
     "metric_select": (batch.metric_select, expected_sql.METRIC_SELECT),
     "moving_average": (batch.moving_average, expected_sql.MOVING_AVERAGE),

@@ -103,3 +103,16 @@ def test_compaction_keeps_the_current_points(spark, scratch):
     compacted = store.compact(f"{scratch}/compacted")
     assert compacted.versions().count() == 5
     assert_same_rows(spark_rows(compacted.current()), spark_rows(store.current()), "compact")
+
+
+def test_compaction_drops_expired_points_and_takes_later_writes(spark, scratch):
+    store = PointStore(spark, f"{scratch}/store")
+    store.write_versions(_versions(spark))
+    times = sorted(r.time for r in store.current().selectExpr("cast(time as string) as time").distinct().collect())
+    compacted = store.compact(f"{scratch}/first", as_of=times[1], keep_days=0)
+    stored = spark_rows(compacted.versions())
+    assert_same_rows(stored, spark_rows(store.current().where(f"time >= '{times[1]}'")), "expired points")
+    again = compacted.compact(f"{scratch}/second", as_of=times[1], keep_days=0)
+    assert_same_rows(spark_rows(again.versions()), stored, "compacted twice")
+    again.write_versions(_versions(spark))
+    assert_same_rows(spark_rows(again.current()), spark_rows(store.current()), "later writes")
