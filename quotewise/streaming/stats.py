@@ -95,14 +95,16 @@ def stats_result(spark: SparkSession, output: str, mode: str) -> DataFrame:
     """The result a consumer of ``mode`` holds after the last batch.
 
     complete: the table emitted by the last batch; update: the latest
-    emission of each window; append: every emission (each window once).
+    emission of each window; append: every emission. Each window counts once, even
+    if a replayed batch gave it a mean that differs in the last bit.
     """
     rows = emissions(spark, output)
     if mode == "complete":
-        last = rows.agg(F.max("batch_id").alias("last"))
-        return rows.join(last, rows["batch_id"] == last["last"], "left_semi").select(*STATS_COLUMNS)
+        # A literal batch id lets the scan skip the folders of all other batches.
+        last = rows.agg(F.max("batch_id")).first()[0]
+        return rows.where(F.col("batch_id") == F.lit(last)).dropDuplicates(["window_start"]).select(*STATS_COLUMNS)
     if mode == "update":
         return resolve_versions(rows, key=("window_start",)).select(*STATS_COLUMNS)
     if mode == "append":
-        return rows.select(*STATS_COLUMNS)
+        return rows.dropDuplicates(["window_start"]).select(*STATS_COLUMNS)
     raise ValueError(f"unknown output mode: {mode}")

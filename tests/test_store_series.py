@@ -3,12 +3,15 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotewise.operators.series import metric_select, moving_average, series_downsample
-from quotewise.operators.store import resolve_versions, retention
+from quotewise.operators.store import audit_points, resolve_versions, retention
 from quotewise.schema import VERSION_SCHEMA
 from quotewise.sources.store import PointStore
+from quotewise.streaming.sink import batch_table_writer
+from quotewise.streaming.stats import STATS_SCHEMA, stats_result
 from tests.compare import assert_same_rows, spark_rows
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -116,3 +119,21 @@ def test_compaction_drops_expired_points_and_takes_later_writes(spark, scratch):
     assert_same_rows(spark_rows(again.versions()), stored, "compacted twice")
     again.write_versions(_versions(spark))
     assert_same_rows(spark_rows(again.current()), spark_rows(store.current()), "later writes")
+
+
+@pytest.mark.parametrize("mode", ["complete", "append"])
+def test_replayed_batch_gives_each_window_once(spark, scratch, mode):
+    write = batch_table_writer(f"{scratch}/emitted")
+    for mean in (0.3, 0.1 + 0.2):
+        row = (T0, T0 + dt.timedelta(seconds=1), 0.1, 0.5, mean, 3)
+        write(spark.createDataFrame([row], STATS_SCHEMA.fieldNames()[:-1]), 4)
+    assert stats_result(spark, f"{scratch}/emitted", mode).count() == 1
+
+
+def test_audit_tells_null_and_nan_apart(spark):
+    nan = float("nan")
+    schema = "time int, min_spread double, max_spread double, avg_spread double, sample_size long"
+    expected = [(1, 1.0, 1.0, 1.0, 1), (2, None, None, None, 1), (3, nan, nan, nan, 1), (4, None, 1.0, 1.0, 1), (5, 1.0, 1.0, 1.0, 2)]
+    stored = [(1, 1.0, 1.0, 1.0 + 1e-9, 1), (2, None, None, None, 1), (3, nan, nan, nan, 1), (4, nan, 1.0, 1.0, 1), (6, 1.0, 1.0, 1.0, 3)]
+    found = audit_points(spark.createDataFrame(expected, schema), spark.createDataFrame(stored, schema))
+    assert sorted(map(tuple, found.collect())) == [(4, "different", 1, 1), (5, "missing", 2, None), (6, "extra", None, 3)]
