@@ -84,16 +84,6 @@ def retention(points: DataFrame, as_of: dt.datetime | str, keep_days: int = DEFA
     return points.where(retention_filter(as_of, keep_days))
 
 
-def upsert_points(current: DataFrame, new: DataFrame, key: Sequence[str] = POINT_KEY) -> DataFrame:
-    """``current`` with ``new`` merged in by key: a new point replaces the stored one entirely.
-
-    Both sides hold one row per key. The result holds every key of either side.
-    """
-    cols = list(current.columns)
-    kept = current.join(new.select(*key), on=list(key), how="left_anti")
-    return kept.unionByName(new.select(*cols))
-
-
 def audit_points(expected: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Times at which ``stored`` disagrees with ``expected``: ``time, status, expected_size, stored_size``.
 

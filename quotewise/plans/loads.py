@@ -32,7 +32,8 @@ def decode_topic_to_tables(messages: DataFrame, out: str, checkpoint: str | None
     checkpoint = checkpoint or f"{out}/_checkpoints"
     quotes = msg.with_event_day(msg.decode_quotes(messages))
     queries = [
-        quotes.writeStream.format("parquet")
+        rebalanced_for_write(quotes, "event_day")
+        .writeStream.format("parquet")
         .option("path", quotes_path)
         .option("checkpointLocation", f"{checkpoint}/quotes")
         .partitionBy("event_day")

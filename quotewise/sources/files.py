@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -29,13 +30,27 @@ def read_files_stream(
     return reader.parquet(folder)
 
 
-def rebalanced_for_write(df: DataFrame, *partition_cols: str) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def rebalanced_for_write(df: DataFrame, *partition_cols: str, spread: Column | None = None) -> DataFrame:
     """``df`` shuffled so each output partition value is written by few tasks.
 
     Uses the ``rebalance`` hint: adaptive execution coalesces small shuffle
     partitions (few files per folder instead of one per task and folder) and
-    splits a skewed value, such as a hot day, over several tasks.
+    splits a skewed value, such as a hot day, over several tasks. Stateful
+    streams run without adaptive execution, which leaves the hint without effect;
+    there each partition value is written by one task for each value of ``spread``.
     """
+    if spread is not None and df.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return df.repartition(*partition_cols, spread)
     return df.hint("rebalance", *partition_cols)
 
 

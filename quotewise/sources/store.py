@@ -1,23 +1,25 @@
 """The time-series store: spread points kept as Parquet, partitioned by day.
 
 Layout: ``<path>/day=YYYY-MM-DD/part-*.parquet``. Every write appends point
-versions, each row carrying the ``batch_id`` that wrote it; readers resolve
-versions, the largest ``batch_id`` of a point winning. A micro-batch replayed
-after a failure appends exact copies of rows already stored, which resolve to
-the same current table, so the store as read is unchanged. Time-range reads
-prune whole days. :meth:`PointStore.compact` writes the current points into
-a fresh store when old versions pile up.
-
-One store belongs to one writer sequence of batch ids (one stream
-checkpoint, or batch upserts that take the next id); do not point two
-concurrent writers at the same store.
+versions, each row carrying a ``batch_id``; readers resolve versions, the
+largest ``batch_id`` of a point winning. Time-range reads prune whole days.
+:meth:`PointStore.compact` writes the current points into a fresh store when
+old versions pile up.
+
+Streams and batch upserts may share a store: all take their ``batch_id`` from
+the clock, in microseconds, so the newest write wins whoever made it. The
+clocks of the machines that run the writers must agree to within the time
+between two writes of one point. ``<path>/_batches`` remembers the number of
+every micro-batch: one replayed after a failure is stored under its first
+number again, and its copies resolve away.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,13 +27,18 @@ from pyspark.sql import types as T
 from quotewise.functions.quotes import utc_day
 from quotewise.operators.store import as_utc, changed_points, resolve_versions, retention_cut, time_bounds
 from quotewise.schema import DEFAULT_RETENTION_DAYS, POINT_SCHEMA, VERSION_SCHEMA
-from quotewise.sources.files import rebalanced_for_write
+from quotewise.sources.files import read_if_present, rebalanced_for_write
 
 _STORED_SCHEMA = T.StructType(list(VERSION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
+_BATCHES_SCHEMA = "version long, writer string, batch long"
 POINT_COLUMNS = tuple(POINT_SCHEMA.fieldNames())
 VERSION_COLUMNS = tuple(VERSION_SCHEMA.fieldNames())
 
 
+def _now() -> int:
+    return time.time_ns() // 1000
+
+
 class PointStore:
     """A bucket of spread points on a shared file system."""
 
@@ -44,60 +51,54 @@ class PointStore:
     def write_versions(self, versions: DataFrame) -> None:
         """Append rows that already carry their ``batch_id``, into their UTC day."""
         rows = versions.select(*VERSION_COLUMNS).withColumn("day", utc_day("time"))
-        rebalanced_for_write(rows, "day").write.mode("append").partitionBy("day").parquet(self.path)
-
-    def write_batch(self, points: DataFrame, batch_id: int) -> None:
-        """Store the points of one micro-batch as versions of ``batch_id``."""
-        self.write_versions(points.select(*POINT_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")))
+        quarter = F.floor(F.hour("time") / 6)
+        rebalanced_for_write(rows, "day", spread=quarter).write.mode("append").partitionBy("day").parquet(self.path)
+
+    def _append(self, points: DataFrame, version: int) -> None:
+        self.write_versions(points.select(*POINT_COLUMNS).withColumn("batch_id", F.lit(version).cast("bigint")))
+
+    def write_batch(self, points: DataFrame, batch_id: int, writer: str = "") -> None:
+        """Store the points of micro-batch ``batch_id`` of the stream ``writer`` (its checkpoint, say)."""
+        name = hashlib.sha256(writer.encode()).hexdigest()[:32]
+        place = f"{self.path}/_batches/writer={name}/batch={int(batch_id)}"
+        seen = read_if_present(self.spark, place, "version long").first()
+        version = seen["version"] if seen else _now()
+        if not seen:
+            number = self.spark.range(1, numPartitions=1).select(F.lit(version).cast("bigint").alias("version"))
+            number.write.mode("append").parquet(place)
+        self._append(points, version)
 
     def upsert(self, points: DataFrame) -> int | None:
         """Merge ``points`` (one row per point) into the store by measurement and time.
 
         Only points that are new or differ from their current value are
         written, as one new batch. An upsert repeated with the same points
-        finds nothing changed and writes nothing. Returns the batch id
-        written, or None.
-
-        Only the stored days within the points' time range are read. The new
-        batch id exceeds every id stored in that range, which is all a
-        version is compared with: the versions of a point share its day.
+        finds nothing changed and writes nothing. Returns the ``batch_id``
+        written, or None. Only the stored days within the points' time range
+        are read.
         """
-        # Points are aggregates, small next to their input; keep them (and the
-        # stored points of their time range) for the several passes below.
+        # Points are aggregates, small next to their input; keep them for the
+        # several passes below.
         points = points.select(*POINT_COLUMNS).persist()
         cached = [points]
         try:
             bounds = time_bounds(points)
             if bounds is None:
                 return None
-            in_range = self.current(start=bounds[0], stop=bounds[1], inclusive_stop=True).persist()
+            in_range = self.current(start=bounds[0], stop=bounds[1], inclusive_stop=True)
             changed = changed_points(points, in_range.select(*POINT_COLUMNS)).persist()
-            cached += [in_range, changed]
+            cached.append(changed)
             if changed.isEmpty():
                 return None
-            latest = in_range.agg(F.max("batch_id").alias("m")).first()["m"]
-            batch_id = 0 if latest is None else int(latest) + 1
-            self.write_batch(changed, batch_id)
-            return batch_id
+            version = _now()
+            self._append(changed, version)
+            return version
         finally:
             for df in cached:
                 df.unpersist()
 
-    def next_batch_id(self) -> int:
-        """One more than the largest batch id in the whole store; 0 for an empty store."""
-        row = self.versions().agg(F.max("batch_id").alias("m")).first()
-        return 0 if row is None or row["m"] is None else int(row["m"]) + 1
-
     # Reading -----------------------------------------------------------
 
-    def _stored(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], _STORED_SCHEMA)
-
     def versions(
         self,
         start: dt.datetime | str | None = None,
@@ -109,7 +110,7 @@ class PointStore:
 
         Days outside the range or the list are pruned without being read.
         """
-        df = self._stored()
+        df = read_if_present(self.spark, self.path, _STORED_SCHEMA)
         if days is not None:
             df = df.where(F.col("day").isin(list(days)))
         if start is not None:
@@ -142,9 +143,13 @@ class PointStore:
 
         With ``as_of``, points older than ``keep_days`` before it are left out. The new
         store is returned once it is complete; switch readers and writers to it then.
-        Points keep their batch ids, so later writes still replace them.
+        Points keep their batch ids, so later writes still replace them, and a stream
+        may replay its last micro-batch there.
         """
         target = PointStore(self.spark, path)
+        batches = read_if_present(self.spark, f"{self.path}/_batches", _BATCHES_SCHEMA)
+        last = batches.groupBy("writer").agg(F.max_by("version", "batch").alias("version"), F.max("batch").alias("batch"))
+        last.write.partitionBy("writer", "batch").parquet(f"{target.path}/_batches")
         target.write_versions(self.current() if as_of is None else self.retained(as_of, keep_days))
         return target
 

@@ -5,8 +5,8 @@ spread statistics -> points -> store. It runs in update mode without a
 watermark by default: state keeps every window, late quotes are folded into
 their window, and each micro-batch upserts only the points it changed. The
 checkpoint records consumed offsets and window state, so a restart resumes
-after the last committed batch; a replayed batch appends copies of its points,
-which resolve to the same current table, so the store as read is unchanged.
+after the last committed batch; a replayed batch is stored under its first
+number again, so what other writers stored since stays current.
 
 ``moving_average_stream`` smooths stored points read as a stream, replacing
 an older version of a point by its newer one in every window it touches.
@@ -55,7 +55,7 @@ def spread_store_stream(
     points = metric_points(stream_spread_stats(messages, window, watermark), measurement)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, batch_id)
+        store.write_batch(batch, batch_id, checkpoint)
 
     return start_stream(
         points,
@@ -68,9 +68,6 @@ def spread_store_stream(
     )
 
 
-# Above this many distinct days in one micro-batch, read the whole time range instead.
-MAX_LISTED_DAYS = 366
-
 SMOOTHED_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -93,26 +90,26 @@ def _window_smoother(points: PointStore, output: str, period_seconds: int, measu
             bounds = time_bounds(changed)
             if bounds is None:
                 return
-            points.write_batch(changed, batch_id)
+            points.write_batch(changed, batch_id, output)
             # Windows [w, w + period) that contain a changed point.
             sec = floor_div(F.unix_micros(F.col("time")), MICROS_PER_SECOND)
             touched = changed.select(
                 F.explode(F.sequence(sec - (period - 1), sec)).alias("w")
             ).distinct()
-            # Current entries that can fall into a touched window: the days of
-            # those windows only, unless a batch spans very many days.
+            # Current entries that can fall into a touched window, from the days of
+            # those windows only. The list grows with the calendar, not with the input.
             first = bounds[0].replace(microsecond=0) - dt.timedelta(seconds=period - 1)
             after = bounds[1].replace(microsecond=0) + dt.timedelta(seconds=period)
             margin = F.make_dt_interval(secs=F.lit(period))
             reach = F.explode(
                 F.array(utc_day(F.col("time") - margin), utc_day("time"), utc_day(F.col("time") + margin))
             )
-            days = [r.d for r in changed.select(reach.alias("d")).distinct().limit(MAX_LISTED_DAYS + 1).collect()]
+            days = [r.d for r in changed.select(reach.alias("d")).distinct().collect()]
             current = points.current(
                 start=first,
                 stop=after,
                 measurement=measurement,
-                days=days if len(days) <= MAX_LISTED_DAYS else None,
+                days=days,
             )
             entries = metric_select(current, measurement)
             esec = floor_div(F.unix_micros(F.col("time")), MICROS_PER_SECOND)

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotewise.sources.files import rebalanced_for_write
+from quotewise.sources.files import read_if_present, rebalanced_for_write
 
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -125,10 +124,4 @@ def read_batch_table(spark: SparkSession, path: str, schema) -> DataFrame:
     The rows a batch emits are distinct (keyed results or records), so only
     replayed copies are removed.
     """
-    try:
-        rows = spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    return rows.dropDuplicates()
+    return read_if_present(spark, path, schema).dropDuplicates()

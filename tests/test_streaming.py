@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from quotewise.operators.spreads import spread_stats
+from quotewise.plans.loads import decode_topic_to_tables
 from quotewise.sources.store import PointStore
 from quotewise.sources.topic import read_topic
 from quotewise.streaming.jobs import spread_store_stream
@@ -242,3 +243,24 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch):
         batch.quote_decode,
     ):
         assert job(spark, folder).count() == job(spark, source).count() > 0, job.__name__
+
+
+def test_few_files_for_each_day(spark, scratch):
+    day = 86_400
+    batches = [[(d * day + i * 1_000.0, 0.5) for d in range(3) for i in range(80)] for _ in range(6)]
+    topic = os.path.join(scratch, "topic")
+    _stage(spark, topic, batches)
+
+    def most_files(folder):
+        return max(sum(f.endswith(".parquet") for f in files) for _, _, files in os.walk(folder))
+
+    store = PointStore(spark, os.path.join(scratch, "store"))
+    stream = read_topic(spark, path=topic)
+    spread_store_stream(
+        stream, store, os.path.join(scratch, "ck"), trigger={"availableNow": True}, state_partitions=8
+    ).awaitTermination()
+    assert store.current().count() == 240
+    assert most_files(store.path) <= 4
+    quotes, _ = decode_topic_to_tables(read_topic(spark, path=topic), os.path.join(scratch, "decoded"))
+    assert spark.read.parquet(quotes).count() == 6 * 240
+    assert most_files(quotes) == 1
