@@ -7,7 +7,9 @@ offer, so later pieces tend to fit one exactly.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -21,16 +23,49 @@ from quotewise.llm.common import save_and_read, text_or_empty
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _parts(word: str) -> tuple[str, ...]:
-    """Parts of ``word`` with the same ids as the whole; more words share them than share the word.
+class WordIds(dict):
+    """The ids of each word asked for, as little-endian 32-bit numbers, encoded once and kept.
 
-    The tokenizer ignores case, and takes a full stop or comma after a letter on its own.
+    A word of Western European letters is lower-cased and goes straight to the tokenizer's
+    merge model, and punctuation after it is a word of its own: far fewer remain to be encoded.
     """
-    if not word.isascii():
-        return (word,)
-    if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-        return word[:-1].lower(), word[-1]
-    return (word.lower(),)
+
+    def __init__(self, tokenizer_json: str, most: int = 1_000_000):
+        super().__init__()
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.most = most
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = filter(str.isalpha, map(chr, range(256)))
+        self.spelling = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in letters}
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        if not stem.isalpha() or max(stem) > "\xff":
+            ids = b"".join([self.packed[i] for i in self.tokenizer.encode(word, add_special_tokens=False).ids])
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        elif (lower := word.lower()) != word:
+            ids = self[lower]
+        else:
+            ids = b"".join([self.packed[token.id] for token in self.merge(word.translate(self.spelling))])
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        if len(self) > self.most:
+            self.clear()
+        return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
+
+
+@functools.lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One for each Python worker, so that the tasks it runs share what they learnt."""
+    return WordIds(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -39,8 +74,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     A text's ids are those of the tokenizer without special tokens, then
     ``end_id``; only longer ones are cut, every ``capacity`` ids. ``ids_crc32``
     is taken over unsigned 32-bit little-endian ids. Null counts as empty. The
-    tokenizer must treat words apart by white space on their own, ignore case and
-    mark the last token of a word with ``</w>``.
+    tokenizer must be byte-level, ignore case and take every run of letters, and
+    of punctuation, on its own.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -48,40 +83,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(content.value)
-        tokenizer.encode_special_tokens = True
-        vocabulary = tokenizer.get_vocab()
-        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        known: dict[str, bytes] = {}
-
-        def learn(parts: list[str]) -> None:
-            # Plain words are encoded as one text and told apart by their last tokens: that costs less.
-            plain = [p for p in parts if p.isascii() and p.isalpha()]
-            other = [p for p in parts if not (p.isascii() and p.isalpha())]
-            together, *alone = tokenizer.encode_batch_fast([" ".join(plain), *other], add_special_tokens=False)
-            ids, start = np.array(together.ids, "<u4"), 0
-            for part, stop in zip(plain, np.flatnonzero(ends_word[ids]) + 1, strict=True):
-                known[part], start = ids[start:stop].tobytes(), stop
-            for part, found in zip(other, alone):
-                known[part] = np.array(found.ids, "<u4").tobytes()
-
-        def ids_of(text: str) -> bytes:
-            words = text.replace("\n", " ").split(" ")
-            parts = {w: _parts(w) for w in words if w not in known}
-            learn(list({p for ps in parts.values() for p in ps if p not in known}))
-            for word, ps in parts.items():
-                known[word] = b"".join([known[p] for p in ps])
-            return b"".join([known[w] for w in words]) + end
-
+        known = word_ids(content.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if len(known) > 500_000:
-                    known.clear()
-                ids = ids_of(text.as_py())
+                ids = known.of_text(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
