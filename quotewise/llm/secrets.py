@@ -1,9 +1,9 @@
 """Finding secrets: known formats, and strings that look random.
 
 Two Markov models of character pairs, one of random strings and one of ordinary
-identifiers, are trained from labelled samples. A long token whose likelihood
-under the first exceeds that under the second by enough is a secret, whatever
-stands around it.
+identifiers, are trained from labelled samples. A stretch of a long token whose
+likelihood under the first exceeds that under the second by enough is a secret,
+whatever stands around it, be it a path of plain words or another secret.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewise.llm.common import text_or_empty
+from quotewise.llm.common import bind, text_or_empty
 from quotewise.llm.spans import find_spans, no_spans
 
 #: Kind, pattern, group that must have a least length, and that length.
@@ -121,6 +121,63 @@ def random_score(token: Column, model: list[float]) -> Column:
     return F.aggregate(F.split(token, ""), begin, step, lambda seen: seen["score"])
 
 
+def random_stretches(token: Column, model: list[float], min_score: float) -> Column:
+    """``start`` and ``end`` in ``token`` of the parts around stretches that score ``min_score`` or more.
+
+    The running score begins anew when it falls to 0, or by ``min_score`` below its peak. A
+    stretch is widened to the next ``/`` or ``=``, so that no end of a secret stays behind.
+    """
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in model)), ",").cast("array<double>")
+    state = "struct<at:int,before:int,score:double,start:int,peak:double,end:int,found:array<struct<start:int,end:int>>>"
+
+    def with_peak(seen: Column) -> Column:
+        stretch = F.array(F.struct(seen["start"].alias("start"), seen["end"].alias("end")))
+        return F.when(seen["peak"] >= min_score, F.concat(seen["found"], stretch)).otherwise(seen["found"])
+
+    def step(seen: Column, char: Column) -> Column:
+        def scored(x: Column) -> Column:
+            over = x["score"] <= F.greatest(F.lit(0.0), seen["peak"] - min_score)
+            higher = x["score"] > seen["peak"]
+            after = seen["at"] + 1
+            return F.struct(
+                after.alias("at"),
+                x["char"].alias("before"),
+                F.when(over, 0.0).otherwise(x["score"]).alias("score"),
+                F.when(over, after).otherwise(seen["start"]).alias("start"),
+                F.when(over, 0.0).when(higher, x["score"]).otherwise(seen["peak"]).alias("peak"),
+                F.when(higher, after).otherwise(seen["end"]).alias("end"),
+                F.when(over, with_peak(seen)).otherwise(seen["found"]).alias("found"),
+            ).cast(state)
+
+        def add(at: Column) -> Column:
+            gain = F.get(table, seen["before"] * (len(ALPHABET) + 1) + at)
+            return F.struct(at.alias("char"), (seen["score"] + gain).alias("score"))
+
+        return bind(bind(F.instr(F.lit(ALPHABET), char), add), scored)
+
+    def widened(s: Column) -> Column:
+        left = F.regexp_extract(F.substring(token, F.lit(1), s["start"]), "[^/=]*$", 0)
+        right = F.regexp_extract(F.substring(token, s["end"] + 1, F.length(token)), "^[^/=]*(?:=+$)?", 0)
+        return F.struct((s["start"] - F.length(left)).alias("start"), (s["end"] + F.length(right)).alias("end"))
+
+    numbers = [F.lit(x).alias(n) for n, x in (("at", 0), ("before", 0), ("score", 0.0), ("start", 0), ("peak", 0.0), ("end", 0))]
+    begin = F.struct(*numbers, F.array().alias("found")).cast(state)
+    return F.array_distinct(F.transform(F.aggregate(F.split(token, ""), begin, step, with_peak), widened))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, which are sorted by start."""
+
+    def step(seen: Column, s: Column) -> Column:
+        gap = F.substring(text, seen["at"] + 1, F.greatest(F.lit(0), s["start"] - seen["at"]))
+        blank = F.repeat(F.lit(" "), F.greatest(F.lit(0), s["end"] - F.greatest(seen["at"], s["start"])))
+        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.concat(seen["out"], gap, blank).alias("out"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    end = F.aggregate(spans, begin, step, lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, end).otherwise(text)
+
+
 def _named(spans: Column, kind: str, rank: int) -> Column:
     return F.transform(
         spans,
@@ -134,8 +191,8 @@ def find_secrets(docs: DataFrame, model: list[float] | None = None, min_score: f
     """``docs`` with ``known_secrets`` and ``random_secrets``: arrays of start, rank, end and kind.
 
     Places are code points of the whole text, ends exclusive. Known formats are
-    found per kind, leftmost first, without overlap. A random string scores at
-    least ``min_score`` and lies in no known one. Without ``model`` one is trained
+    found per kind, leftmost first, without overlap. A random string holds a stretch
+    that scores at least ``min_score`` and touches no known one. Without ``model`` one is trained
     on words of ``docs``. Null and empty texts have no secrets; an empty
     table gives an empty result; repeated rows get the same spans.
     """
@@ -147,14 +204,17 @@ def find_secrets(docs: DataFrame, model: list[float] | None = None, min_score: f
     ]
     known = F.sort_array(F.concat(*found))
 
-    def looks_random(span: Column) -> Column:
-        return random_score(F.substring(text, span["start"] + 1, span["end"] - span["start"]), model) >= min_score
+    def stretches(rest: Column) -> Column:
+        def within(span: Column) -> Column:
+            def moved(s: Column) -> Column:
+                return F.struct((span["start"] + s["start"]).alias("start"), (span["start"] + s["end"]).alias("end"))
+
+            token = F.substring(rest, span["start"] + 1, span["end"] - span["start"])
+            return F.transform(bind(token, lambda t: random_stretches(t, model, min_score)), moved)
 
-    def free(span: Column) -> Column:
-        return ~F.exists("known_secrets", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+        return F.when(rest.rlike(TOKEN), F.flatten(F.transform(find_spans(rest, TOKEN), within))).otherwise(no_spans())
 
-    tokens = F.when(text.rlike(TOKEN), find_spans(text, TOKEN)).otherwise(no_spans())
-    chosen = F.filter(F.filter(tokens, looks_random), free)
+    chosen = bind(_blanked(text, F.col("known_secrets")), stretches)
     return (
         docs.drop("known_secrets", "random_secrets")
         .withColumn("known_secrets", known)
