@@ -94,6 +94,77 @@ LICENSES = (
     ("elastic-2.0", "elastic", r"elastic licen[cs]e(?: version| v)?(?: 2 0)?"),
 )
 
+#: The same for short names and web addresses, which need no "licence" beside them.
+SHORT_NAMES = (
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("agpl-3.0", "licenses agpl", r"gnu org licenses agpl(?: 3 0)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl ?v?1(?: 0)?(?: only| or later)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("gpl-2.0", "licenses", r"gnu org licenses (?:old licenses )?gpl 2 0"),
+    ("gpl-3.0", "licenses", r"gnu org licenses gpl 3 0"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl ?v?2(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1(?: only| or later)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?(?: only| or later)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
+    ("gfdl-1.3", "gfdl", r"(?:gnu )?gfdl(?: ?v?1 3)?"),
+    ("apache-2.0", "apache", r"apache ?v?2(?: 0)?"),
+    ("apache-2.0", "licenses license 2 0", r"apache org licenses license 2 0"),
+    ("apache-2.0", "asl", r"asl ?v?2(?: 0)?"),
+    ("mit", "mit", r"(?:licen[cs]ed?|released|distributed|available)(?: under)?(?: the)?(?: terms of)?(?: the)? mit"),
+    ("mit", "licenses mit", r"opensource org licenses mit(?: license)?"),
+    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
+    ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
+    ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|4 clause bsd)"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("bsd", "bsd", r"(?:bsd(?: style)? licen[cs]ed?|licen[cs]ed under (?:the )?bsd)"),
+    ("isc", "isc", r"(?:licen[cs]ed under (?:the )?isc|opensource org licenses isc)"),
+    ("mpl-1.1", "mpl", r"mpl ?v?1 1"),
+    ("mpl-2.0", "mpl", r"(?:mpl ?v?2(?: 0)?|mozilla org mpl 2 0)"),
+    ("epl-1.0", "epl", r"epl ?v?1(?: 0)?"),
+    ("epl-2.0", "epl", r"epl ?v?2(?: 0)?"),
+    ("cddl-1.0", "cddl", r"cddl(?: ?v?1 0)?"),
+    ("eupl-1.2", "eupl", r"eupl(?: ?v?1 2)?"),
+    ("bsl-1.0", "boost", r"boost org license 1 0(?: txt)?"),
+    ("unlicense", "unlicense", r"unlicense org"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("sspl-1.0", "sspl", r"sspl(?: ?v?1(?: 0)?)?"),
+    ("busl-1.1", "busl", r"busl(?: 1 1)?"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: 1 1)?"),
+    ("cc0-1.0", "publicdomain zero", r"creativecommons org publicdomain zero 1 0"),
+    *(
+        (f"cc-{kind}-{version}", f"licenses {words}", f"creativecommons org licenses {words} {version.replace('.', ' ')}")
+        for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+        for words in (kind.replace("-", " "),)
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    ),
+)
+
+#: The same for sentences that stand in the text of one licence or family only.
+SENTENCES = (
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd", "source and binary", r"redistribution and use in source and binary forms with or without modification"),
+    ("bsd-3-clause", "endorse or promote", r"neither the name of .{1,200}? may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software"),
+    ("isc", "to use copy", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("apache-2.0", "apache", r"licensed under the apache license version 2 0 the license you may not use this file"),
+    ("gpl", "free software", r"free software you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e"),
+    ("lgpl", "free software", r"redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public licen[cs]e"),
+    ("agpl", "free software", r"redistribute it and or modify it under the terms of the gnu affero general public licen[cs]e"),
+    ("mpl-2.0", "source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what", r"you just do what the f\S* you want to"),
+    ("beerware", "buy me a beer", r"you can buy me a beer in return"),
+    ("postgresql", "without a written", r"without fee and without a written agreement is hereby granted"),
+    ("ofl-1.1", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("cc0-1.0", "waived all copyright", r"has waived all copyright and related or neighboring rights"),
+)
+
 #: How a licence is referred to: a prefix pattern before the name, priority and score.
 #: The first form takes the licence's identifier in place of its name.
 FORMS = (
@@ -103,17 +174,24 @@ FORMS = (
     (r"", 1, 0.8),
 )
 PHRASE_SCORE = 0.7
+SHORT_NAME_SCORE, SENTENCE_SCORE = 0.75, 0.9
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[0-9A-Za-z\P{ASCII}]++"
-#: Every phrase and rule needs one of these in the lower-case text.
-HINTS = ("licen", "cc0", "cecill", "attribution")
+#: Every phrase and rule needs one of these, ``CC_BY`` or ``SHORT_HINT`` in the lower-case text.
+HINTS = (
+    *("licen", "cc0", "cecill", "attribution", "apache", "publicdomain", "released", "distributed", "available"),
+    *("hereby", "redistribut", "advertising", "endorse", "permission", "misrepresented", "unencumbered"),
+    *("you just do", "beer", "waived"),
+)
+#: Short names count as whole words only, with or without a version: their letters are in many words.
+SHORT_HINT = r"(?<![0-9a-z])(?:[al]?gpl|gfdl|asl|0?bsd|mpl|epl|cddl|eupl|wtfpl|sspl|busl|ofl)(?![a-uw-z])"
 CC_BY = rf"cc{NOT_WORD}by"
 RULE = "struct<keyword:string,pattern:string,priority:int,score:double,label:string>"
 
 
 def signature_rules() -> list[tuple[str, str, int, float, str]]:
-    """Keyword, pattern, priority, score and label: one rule for each licence and form."""
+    """Keyword, pattern, priority, score and label: one rule for each licence and form, short name and sentence."""
     rules = []
     for prefix, priority, score in FORMS:
         for label, keyword, name in LICENSES:
@@ -121,12 +199,14 @@ def signature_rules() -> list[tuple[str, str, int, float, str]]:
             body = label.replace(".", " ").replace("-", " ") if by_id else name
             pattern = f"(?<![^ ]){prefix}{body}(?![^ ])"
             rules.append(("spdx" if by_id else keyword, pattern, priority, score, label))
+    for known, score in ((SHORT_NAMES, SHORT_NAME_SCORE), (SENTENCES, SENTENCE_SCORE)):
+        rules += [(keyword, f"(?<![^ ])(?:{name})(?![^ ])", 1, score, label) for label, keyword, name in known]
     return rules
 
 
 def _hints_at_license(text: Column) -> Column:
     def any_of(lower: Column) -> Column:
-        return reduce(lambda a, b: a | b, [F.contains(lower, F.lit(h)) for h in HINTS]) | lower.rlike(CC_BY)
+        return reduce(lambda a, b: a | b, [F.contains(lower, F.lit(h)) for h in HINTS]) | lower.rlike(f"{CC_BY}|{SHORT_HINT}")
 
     return bind(F.lower(text), any_of)
 
