@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewise.llm import bpe, cotraining, exact, licenses, near, packing, passages, quality, secrets, sharding
-from quotewise.llm.common import read_documents
+from quotewise.llm import vector_codes
+from quotewise.llm.common import read_documents, save_and_read
 from quotewise.sources.tables import table_path
 
 SHARDS = 64
@@ -95,3 +96,18 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     return near.join_similar(read_documents(spark, data_dir))
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product code and error of every usable vector of ``embeddings``, and the error of all with its label."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    codebooks = vector_codes.train_codebooks(vectors)
+    encoded = save_and_read(vector_codes.encode_vectors(vectors, codebooks), "vector-codes")
+    by_label = encoded.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    return encoded.join(by_label, F.col("label").eqNullSafe(F.col("group"))).select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(vector_codes.codebooks_text(codebooks)), 256).alias("codebooks_sha256"),
+    )
