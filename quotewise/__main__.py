@@ -12,13 +12,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quotewise.plans import batch, streams
+from quotewise.plans import batch, market, streams
 from quotewise.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (batch, streams):
+    for module in (batch, market, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:

@@ -98,6 +98,17 @@ def decode_quotes(messages: DataFrame, fields: Iterable[str] | None = None) -> D
     ).where(F.col("timestamp").isNotNull())
 
 
+def quotes_in_order(messages: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+    """Quotes with a usable timestamp and what orders those of one instant: ``broker_time``, partition, offset.
+
+    Output: topic, partition, offset, ``broker_time`` (when the broker appended the record)
+    and the quote fields asked for, ``timestamp`` among them.
+    """
+    names = None if fields is None else {*fields, "timestamp"}
+    parsed = _parsed(messages.withColumnRenamed("timestamp", "broker_time"), names, (*RECORD_KEY, "broker_time"))
+    return parsed.select(*RECORD_KEY, "broker_time", "q.*").where(F.col("timestamp").isNotNull())
+
+
 def with_event_day(quotes: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Add the UTC day of ``time_col`` as ``event_day``, the partition column of quote tables."""
     return quotes.withColumn("event_day", utc_day(time_col))

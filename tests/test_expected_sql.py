@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from quotewise.plans import batch, expected_sql, streams
+from quotewise.plans import batch, expected_sql, market, market_sql, streams
 from tests.compare import assert_matches_sql, duck
 
 CASES = {
@@ -46,6 +46,14 @@ CASES = {
     "update_mode_stats": (streams.update_mode_stats, expected_sql.UPDATE_MODE_STATS),
     "watermark": (streams.watermark, expected_sql.WATERMARK),
     "spread_stream_store": (streams.spread_stream_store, expected_sql.SPREAD_STREAM_STORE),
+    "price_bars": (market.price_bars, market_sql.PRICE_BARS),
+    "symbol_day_report": (market.symbol_day_report, market_sql.SYMBOL_DAY_REPORT),
+    "best_quotes": (market.best_quotes, market_sql.BEST_QUOTES),
+    "capture_comparison": (market.capture_comparison, market_sql.CAPTURE_COMPARISON),
+    "quote_history": (market.quote_history, market_sql.QUOTE_HISTORY),
+    "latest_quotes": (market.latest_quotes, market_sql.LATEST_QUOTES),
+    "feed_outages": (market.feed_outages, market_sql.FEED_OUTAGES),
+    "spread_alerts": (market.spread_alerts, market_sql.SPREAD_ALERTS),
     "moving_average_stream": (streams.moving_average_stream, expected_sql.MOVING_AVERAGE_STREAM),
 }
 
