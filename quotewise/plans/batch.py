@@ -193,24 +193,20 @@ def subscribed_symbol_points(spark: SparkSession, data_dir: str) -> DataFrame:
 # Store and read side ------------------------------------------------------
 
 
-def timeseries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stored versions by measurement and time into the current table:
-    one row per point (its newest version), partitioned by day."""
-    current = PointStore(spark, new_location(spark, "timeseries_upsert"))
-    current.write_versions(sto.resolve_versions(tables.read_spread_points(spark, data_dir)))
-    return current.versions()
-
-
 def retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored versions not older than 30 days before the reporting date."""
-    return sto.retention(tables.read_spread_points(spark, data_dir), REPORT_AS_OF, DEFAULT_RETENTION_DAYS)
+    """A store without the versions that are over 30 days old on the reporting date."""
+    store = PointStore(spark, new_location(spark, "retention"))
+    store.write_versions(tables.read_spread_points(spark, data_dir))
+    store.expire(REPORT_AS_OF, DEFAULT_RETENTION_DAYS)
+    return store.versions()
 
 
 def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store rewritten with one current row per point and without points past their retention."""
     store = PointStore(spark, new_location(spark, "store_compaction"))
     store.write_versions(tables.read_spread_points(spark, data_dir))
-    return store.compact(new_location(spark, "store_compaction"), REPORT_AS_OF).versions()
+    store.compact(REPORT_AS_OF, DEFAULT_RETENTION_DAYS)
+    return store.versions()
 
 
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:

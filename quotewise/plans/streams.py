@@ -25,6 +25,10 @@ from quotewise.streaming.sink import batch_table_writer, read_batch_table, run_t
 from quotewise.streaming.stats import run_stats_stream, stats_result
 
 
+#: Files that one micro-batch takes at most.
+FILES_A_BATCH = 1000
+
+
 def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -114,6 +118,18 @@ def spread_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current().select(*POINT_COLUMNS)
 
 
+def timeseries_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions, read as a stream, merged batch by batch into the table of current points."""
+    out = new_location(spark, "timeseries_upsert")
+    store = PointStore(spark, f"{out}/store")
+    versions = read_files_stream(
+        spark, VERSION_SCHEMA, tables.stream_path(data_dir, tables.SPREAD_POINTS), max_files_per_trigger=FILES_A_BATCH
+    )
+    run_to_end(versions, lambda batch, _: store.write_versions(batch), f"{out}/_checkpoint")
+    store.compact()
+    return store.versions()
+
+
 def moving_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 15-second means advancing by one second over stored points read as a stream."""
     out = new_location(spark, "moving_average_stream")

@@ -1,15 +1,20 @@
 """The time-series store: spread points kept as Parquet, partitioned by day.
 
-Layout: ``<path>/day=YYYY-MM-DD/part-*.parquet``. Every write appends point
+Layout: ``<folder>/day=YYYY-MM-DD/part-*.parquet``. Every write appends point
 versions, each row carrying a ``batch_id``; readers resolve versions, the
 largest ``batch_id`` of a point winning. Time-range reads prune whole days.
-:meth:`PointStore.compact` writes the current points into a fresh store when
-old versions pile up.
+
+At first the folder is the store's own path. :meth:`PointStore.compact` and
+:meth:`PointStore.expire` write fresh folders and then switch to them with one small
+record in ``<path>/_places``, which every read and write looks up. Readers see
+the old or the whole new store. The folders left behind stay for readers that still
+use them; delete them when those are done (:meth:`PointStore.left_behind`).
 
 Streams and batch upserts may share a store: all take their ``batch_id`` from
-the clock, in microseconds, so the newest write wins whoever made it. The
-clocks of the machines that run the writers must agree to within the time
-between two writes of one point. ``<path>/_batches`` remembers the number of
+the clock, in microseconds, so the newest write wins whoever made it. Versions that
+were stored with numbers ahead of the clock are noted in ``<path>/_ahead``, and later writes
+get higher ones. The clocks of the machines that run the writers must agree to within the
+time between two writes of one point. ``<path>/_batches`` remembers the number of
 every micro-batch: one replayed after a failure is stored under its first
 number again, and its copies resolve away.
 """
@@ -19,8 +24,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+import uuid
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +38,8 @@ from quotewise.schema import DEFAULT_RETENTION_DAYS, POINT_SCHEMA, VERSION_SCHEM
 from quotewise.sources.files import read_if_present, rebalanced_for_write
 
 _STORED_SCHEMA = T.StructType(list(VERSION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
-_BATCHES_SCHEMA = "version long, writer string, batch long"
+#: Where a store is: the folder that takes writes, and those to read, each from a first day on.
+_PLACES_SCHEMA = "number long, folder string, read array<struct<folder: string, first_day: date>>"
 POINT_COLUMNS = tuple(POINT_SCHEMA.fieldNames())
 VERSION_COLUMNS = tuple(VERSION_SCHEMA.fieldNames())
 
@@ -50,22 +59,48 @@ class PointStore:
 
     def write_versions(self, versions: DataFrame) -> None:
         """Append rows that already carry their ``batch_id``, into their UTC day."""
+        highest = versions.agg(F.max("batch_id")).first()[0]
+        if highest is not None and highest >= _now():
+            self._record("_ahead", "version long", (highest,))
+        self._write(versions)
+
+    def _write(self, versions: DataFrame) -> None:
+        folder = self._places()["folder"]
+        self._write_to(folder, versions)
+        # If the store was switched meanwhile, the new folders may lack these rows.
+        while folder != (folder := self._places()["folder"]):
+            self._write_to(folder, versions)
+
+    def _write_to(self, folder: str, versions: DataFrame) -> None:
         rows = versions.select(*VERSION_COLUMNS).withColumn("day", utc_day("time"))
         quarter = F.floor(F.hour("time") / 6)
-        rebalanced_for_write(rows, "day", spread=quarter).write.mode("append").partitionBy("day").parquet(self.path)
+        rows = rebalanced_for_write(rows, "day", spread=quarter)
+        rows.write.mode("append").partitionBy("day").parquet(self.path + folder)
 
     def _append(self, points: DataFrame, version: int) -> None:
-        self.write_versions(points.select(*POINT_COLUMNS).withColumn("batch_id", F.lit(version).cast("bigint")))
+        self._write(points.select(*POINT_COLUMNS).withColumn("batch_id", F.lit(version).cast("bigint")))
+
+    def _record(self, place: str, schema: str, row: tuple) -> None:
+        """One row in one new file, which readers see whole or not at all."""
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{self.path}/{place}")
+
+    def _next_version(self) -> int:
+        """A number above those of all stored versions."""
+        ahead = read_if_present(self.spark, f"{self.path}/_ahead", "version long").agg(F.max("version")).first()[0]
+        now = _now()
+        if ahead is None or ahead < now:
+            return now
+        self._record("_ahead", "version long", (ahead + 1,))
+        return ahead + 1
 
     def write_batch(self, points: DataFrame, batch_id: int, writer: str = "") -> None:
         """Store the points of micro-batch ``batch_id`` of the stream ``writer`` (its checkpoint, say)."""
         name = hashlib.sha256(writer.encode()).hexdigest()[:32]
-        place = f"{self.path}/_batches/writer={name}/batch={int(batch_id)}"
-        seen = read_if_present(self.spark, place, "version long").first()
-        version = seen["version"] if seen else _now()
+        place = f"_batches/writer={name}/batch={int(batch_id)}"
+        seen = read_if_present(self.spark, f"{self.path}/{place}", "version long").first()
+        version = seen["version"] if seen else self._next_version()
         if not seen:
-            number = self.spark.range(1, numPartitions=1).select(F.lit(version).cast("bigint").alias("version"))
-            number.write.mode("append").parquet(place)
+            self._record(place, "version long", (version,))
         self._append(points, version)
 
     def upsert(self, points: DataFrame) -> int | None:
@@ -90,7 +125,7 @@ class PointStore:
             cached.append(changed)
             if changed.isEmpty():
                 return None
-            version = _now()
+            version = self._next_version()
             self._append(changed, version)
             return version
         finally:
@@ -110,7 +145,7 @@ class PointStore:
 
         Days outside the range or the list are pruned without being read.
         """
-        df = read_if_present(self.spark, self.path, _STORED_SCHEMA)
+        df = self._rows(self._places()["read"])
         if days is not None:
             df = df.where(F.col("day").isin(list(days)))
         if start is not None:
@@ -136,23 +171,65 @@ class PointStore:
             versions = versions.where(F.col("measurement") == F.lit(measurement))
         return resolve_versions(versions)
 
-    def compact(
-        self, path: str, as_of: dt.datetime | str | None = None, keep_days: int = DEFAULT_RETENTION_DAYS
-    ) -> "PointStore":
-        """Write the current points, one version each, to a new store at ``path``.
-
-        With ``as_of``, points older than ``keep_days`` before it are left out. The new
-        store is returned once it is complete; switch readers and writers to it then.
-        Points keep their batch ids, so later writes still replace them, and a stream
-        may replay its last micro-batch there.
-        """
-        target = PointStore(self.spark, path)
-        batches = read_if_present(self.spark, f"{self.path}/_batches", _BATCHES_SCHEMA)
-        last = batches.groupBy("writer").agg(F.max_by("version", "batch").alias("version"), F.max("batch").alias("batch"))
-        last.write.partitionBy("writer", "batch").parquet(f"{target.path}/_batches")
-        target.write_versions(self.current() if as_of is None else self.retained(as_of, keep_days))
-        return target
-
     def retained(self, as_of: dt.datetime | str, keep_days: int, measurement: str | None = None) -> DataFrame:
         """Current points not older than ``keep_days`` before ``as_of``."""
         return self.current(start=retention_cut(as_of, keep_days), measurement=measurement)
+
+    # Maintenance, one job at a time -------------------------------------
+
+    def compact(self, as_of: dt.datetime | str | None = None, keep_days: int = DEFAULT_RETENTION_DAYS) -> None:
+        """Rewrite the store with one version of each point: its current one, under its ``batch_id``.
+
+        With ``as_of``, points older than ``keep_days`` before it are left out. Streams and
+        upserts may go on meanwhile, and streams may replay their last micro-batch afterwards.
+        """
+        rows = self._switch_writes()
+        if as_of is not None:
+            rows = rows.where(F.col("time") >= F.lit(retention_cut(as_of, keep_days)))
+        self._switch_reads([], resolve_versions(rows.select(*VERSION_COLUMNS)))
+
+    def expire(self, as_of: dt.datetime | str, keep_days: int = DEFAULT_RETENTION_DAYS) -> None:
+        """Remove every version older than ``keep_days`` before ``as_of``; the others stay as they are.
+
+        Only the day of the cut is rewritten. Later days are read from where they are.
+        """
+        cut = retention_cut(as_of, keep_days)
+        next_day = cut.date() + dt.timedelta(days=1)
+        rows = self._switch_writes()
+        kept = [(p["folder"], max(next_day, p["first_day"] or next_day)) for p in self._places()["read"]]
+        self._switch_reads(kept, rows.where((F.col("day") == F.lit(cut.date())) & (F.col("time") >= F.lit(cut))))
+
+    def left_behind(self) -> list[str]:
+        """Folders that no read or write uses any more, other than those that began a moment ago."""
+        records = read_if_present(self.spark, f"{self.path}/_places", _PLACES_SCHEMA)
+        used = {p["folder"] for p in self._places()["read"]}
+        ever = {row[0] for row in records.select(F.explode("read.folder")).distinct().collect()}
+        return sorted(self.path + folder for folder in ever - used)
+
+    def _places(self) -> Row:
+        records = read_if_present(self.spark, f"{self.path}/_places", _PLACES_SCHEMA)
+        newest = records.orderBy(F.desc("number")).first()
+        return newest or Row(number=0, folder="", read=[Row(folder="", first_day=None)])
+
+    def _rows(self, places: Iterable[Row]) -> DataFrame:
+        def rows(place: Row) -> DataFrame:
+            found = read_if_present(self.spark, self.path + place["folder"], _STORED_SCHEMA)
+            return found if place["first_day"] is None else found.where(F.col("day") >= F.lit(place["first_day"]))
+
+        return reduce(DataFrame.unionByName, map(rows, places))
+
+    def _switch_writes(self) -> DataFrame:
+        """Send writes to a fresh folder, which readers read as well; all rows stored before that."""
+        before = self._places()
+        fresh = f"/_folders/{uuid.uuid4().hex}"
+        self._record("_places", _PLACES_SCHEMA, (before["number"] + 1, fresh, [*before["read"], (fresh, None)]))
+        return self._rows(before["read"])
+
+    def _switch_reads(self, kept: list[tuple[str, dt.date]], rows: DataFrame) -> None:
+        """Save ``rows`` and read them, the places in ``kept`` and what was written since, in place of all before."""
+        now = self._places()
+        fresh = f"/_folders/{uuid.uuid4().hex}"
+        self._write_to(fresh, rows)
+        kept = [place for place in kept if place[0] != now["folder"]]
+        read = [*kept, (fresh, None), (now["folder"], None)]
+        self._record("_places", _PLACES_SCHEMA, (now["number"] + 1, now["folder"], read))

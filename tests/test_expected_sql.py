@@ -32,7 +32,7 @@ CASES = {
     "subscription_coverage": (batch.subscription_coverage, expected_sql.SUBSCRIPTION_COVERAGE),
     "topic_publish": (batch.topic_publish, expected_sql.TOPIC_PUBLISH),
     "subscribed_symbol_points": (batch.subscribed_symbol_points, expected_sql.SUBSCRIBED_SYMBOL_POINTS),
-    "timeseries_upsert": (batch.timeseries_upsert, expected_sql.TIMESERIES_UPSERT),
+    "timeseries_upsert": (streams.timeseries_upsert, expected_sql.TIMESERIES_UPSERT),
     "retention": (batch.retention, expected_sql.RETENTION),
     "store_compaction": (batch.store_compaction, expected_sql.STORE_COMPACTION),
     "store_audit": (batch.store_audit, expected_sql.STORE_AUDIT),

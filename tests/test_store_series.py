@@ -109,10 +109,66 @@ def test_newest_write_wins_among_streams_and_upserts(spark, scratch):
     store.write_batch(points((1, 4.0)), 1, "stream")
     store.write_batch(points((2, 5.0)), 0, "another stream")
     assert values(store) == {0: 2.0, 1: 4.0, 2: 5.0}
-    moved = store.compact(f"{scratch}/compacted")
-    moved.upsert(points((1, 6.0)))
-    moved.write_batch(points((1, 4.0)), 1, "stream")  # replayed after the move
-    assert values(moved) == {0: 2.0, 1: 6.0, 2: 5.0}
+    store.compact()
+    store.upsert(points((1, 6.0)))
+    store.write_batch(points((1, 4.0)), 1, "stream")  # replayed after the compaction
+    assert values(store) == {0: 2.0, 1: 6.0, 2: 5.0}
+
+
+def test_new_points_replace_stored_ones_with_numbers_ahead_of_the_clock(spark, scratch):
+    store = PointStore(spark, f"{scratch}/store")
+    store.write_versions(_versions(spark, [(0, 5 * 10**15, 1.0), (1, 1, 1.0)]))
+    for value in (2.0, 3.0):
+        store.upsert(_versions(spark, [(0, 0, value)]).drop("batch_id"))
+        assert store.current().where("avg_spread = " + str(value)).count() == 1
+    store.write_batch(_versions(spark, [(0, 0, 4.0)]).drop("batch_id"), 0, "stream")
+    assert sorted(r.avg_spread for r in store.current().collect()) == [1.0, 4.0]
+
+
+def test_reads_and_writes_during_a_compaction(spark, scratch, monkeypatch):
+    """Readers see all points at every moment, and no write is lost, wherever it was going."""
+    store = PointStore(spark, f"{scratch}/store")
+    store.write_versions(_versions(spark))
+    before = spark_rows(store.current())
+    reading = store.current()
+    late = _versions(spark, [(7, 9, 9.0)])
+    write_to, seen = PointStore._write_to, []
+
+    def write_and_look(self, folder, rows):
+        monkeypatch.setattr(PointStore, "_write_to", write_to)
+        seen.append(spark_rows(self.current()))
+        self.write_versions(_versions(spark, [(99, 9, 8.0)]))
+        write_to(self, folder, rows)
+        seen.append(spark_rows(self.current()))
+
+    def write_late(self, folder, rows):
+        # This write finds its folder, and the store is compacted before it is done.
+        monkeypatch.setattr(PointStore, "_write_to", write_to)
+        PointStore(spark, store.path).compact()
+        write_to(self, folder, rows)
+
+    monkeypatch.setattr(PointStore, "_write_to", write_and_look)
+    store.compact()
+    assert_same_rows(seen[0], before, "before the switch")
+    assert len(seen[1]) == len(before) + 1
+    assert_same_rows(spark_rows(reading), before, "a reader that began earlier")
+    monkeypatch.setattr(PointStore, "_write_to", write_late)
+    store.write_versions(late)
+    assert {r._s for r in _seconds(store.current()).collect()} == {0, 1, 7, 14, 15, 40, 99}
+    assert store.left_behind()
+
+
+def test_expiry_keeps_all_younger_versions(spark, scratch):
+    day = 86_400
+    rows = [(0, 0, 1.0), (day - 1, 0, 2.0), (day, 0, 3.0), (day, 1, 4.0), (day, 1, 4.0), (2 * day, 0, 5.0), (3 * day, 0, 6.0)]
+    store = PointStore(spark, f"{scratch}/store")
+    store.write_versions(_versions(spark, rows))
+    for days, left in ((1, rows[2:]), (1, rows[2:]), (2, rows[5:]), (3, rows[6:])):
+        store.expire(T0 + dt.timedelta(days=30 + days))
+        store.write_versions(_versions(spark, [(9 * day, 9, 9.0)]).where("false"))
+        assert sorted(r.avg_spread for r in store.versions().collect()) == [value for *_, value in left]
+    store.write_versions(_versions(spark, [(2 * day, 2, 7.0)]))
+    assert store.versions().count() == 2
 
 
 def test_store_time_range_prunes_days(spark, scratch):
@@ -126,22 +182,23 @@ def test_compaction_keeps_the_current_points(spark, scratch):
     store = PointStore(spark, f"{scratch}/store")
     store.write_versions(_versions(spark))
     store.write_batch(_versions(spark, [(0, 0, 7.0)]).drop("batch_id"), 5)
-    compacted = store.compact(f"{scratch}/compacted")
-    assert compacted.versions().count() == 5
-    assert_same_rows(spark_rows(compacted.current()), spark_rows(store.current()), "compact")
+    before = spark_rows(store.current())
+    store.compact()
+    assert store.versions().count() == 5
+    assert_same_rows(spark_rows(store.current()), before, "compact")
 
 
 def test_compaction_drops_expired_points_and_takes_later_writes(spark, scratch):
     store = PointStore(spark, f"{scratch}/store")
     store.write_versions(_versions(spark))
     times = sorted(r.time for r in store.current().selectExpr("cast(time as string) as time").distinct().collect())
-    compacted = store.compact(f"{scratch}/first", as_of=times[1], keep_days=0)
-    stored = spark_rows(compacted.versions())
-    assert_same_rows(stored, spark_rows(store.current().where(f"time >= '{times[1]}'")), "expired points")
-    again = compacted.compact(f"{scratch}/second", as_of=times[1], keep_days=0)
-    assert_same_rows(spark_rows(again.versions()), stored, "compacted twice")
-    again.write_versions(_versions(spark))
-    assert_same_rows(spark_rows(again.current()), spark_rows(store.current()), "later writes")
+    every = spark_rows(store.current())
+    unexpired = spark_rows(store.current().where(f"time >= '{times[1]}'"))
+    for run in ("once", "twice"):
+        store.compact(as_of=times[1], keep_days=0)
+        assert_same_rows(spark_rows(store.versions()), unexpired, f"compacted {run}")
+    store.write_versions(_versions(spark))
+    assert_same_rows(spark_rows(store.current()), every, "later writes")
 
 
 @pytest.mark.parametrize("mode", ["complete", "append"])
