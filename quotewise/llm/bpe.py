@@ -9,10 +9,14 @@ merged once, however often it occurs.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -35,45 +39,54 @@ class MergeReplay:
     """Encodes words by the ranks of ``rank_file``'s content."""
 
     def __init__(self, content: bytes):
-        pairs = (line.split() for line in content.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        lines = (line.split() for line in content.splitlines() if line)
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.byte_ids = [self.ranks[bytes([b])] for b in range(256)]
-        self.merges: dict[tuple[int, int], int | None] = {}
-
-    def _merged(self, left: int, right: int) -> int | None:
-        if left < 0 or right < 0:
-            return None
-        key = (left, right)
-        if key not in self.merges:
-            if len(self.merges) > 1_000_000:
-                self.merges.clear()
-            self.merges[key] = self.ranks.get(self.tokens[left] + self.tokens[right])
-        return self.merges[key]
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.shift = max(self.tokens).bit_length()
+        #: The rank of each merge by the two tokens that it joins, as one number.
+        self.merges = {
+            (left << self.shift) | right: rank
+            for token, rank in self.ranks.items()
+            for cut in range(1, len(token))
+            if (left := self.ranks.get(token[:cut])) is not None and (right := self.ranks.get(token[cut:])) is not None
+        }
+        pairs = (self.byte_ids[:, None] << self.shift) | self.byte_ids
+        self.byte_merges = np.array([self.merges.get(pair, -1) for pair in pairs.ravel().tolist()])
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """The token ids of each word."""
-        done, starts, ids = {}, {}, [GAP]
-        for word in words:
-            if word in self.ranks:
-                done[word] = [self.ranks[word]]
-            elif word not in starts:
-                starts[word] = len(ids)
-                ids += [self.byte_ids[b] for b in word]
-                ids.append(GAP)
-        self._replay(ids)
-        for word, start in starts.items():
-            done[word] = [i for i in ids[start : start + len(word)] if i != GONE]
+        words = dict.fromkeys(words)
+        done = {word: [self.ranks[word]] for word in words if word in self.ranks}
+        new = [word for word in words if word not in done]
+        ids = self._replay(new)
+        start = 1
+        for word in new:
+            end = start + len(word)
+            done[word] = [i for i in ids[start:end] if i != GONE]
+            start = end + 1
         return done
 
-    def _replay(self, ids: list[int]) -> None:
-        """Apply every merge to ``ids`` (words between ``GAP``s); merged places become ``GONE``."""
-        merged = self._merged
+    def _index(self, data: np.ndarray, gaps: np.ndarray) -> dict[int, list[int]]:
+        """For each merge, the places where it applies to single bytes, in order."""
+        found = self.byte_merges[(data[:-1].astype(np.int64) << 8) | data[1:]]
+        found[gaps[:-1] | gaps[1:]] = -1
+        places = np.flatnonzero(found >= 0)
+        ranks = found[places]
+        order = np.argsort(ranks, kind="stable")
+        ranks, first = np.unique(ranks[order], return_index=True)
+        return dict(zip(ranks.tolist(), [part.tolist() for part in np.split(places[order], first[1:])]))
+
+    def _replay(self, words: list[bytes]) -> list[int]:
+        """The bytes of ``words``, each after a ``GAP``, with every merge applied; merged places are ``GONE``."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"\0" + b"".join([word + b"\0" for word in words]), np.uint8)
+        gaps = np.zeros(len(data), bool)
+        gaps[0], gaps[np.cumsum(lengths + 1)] = True, True
+        index = self._index(data, gaps)
+        ids = np.where(gaps, GAP, self.byte_ids[data]).tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        index: dict[int, list[int]] = {}
-        for i in range(len(ids) - 1):
-            if (rank := merged(ids[i], ids[i + 1])) is not None:
-                index.setdefault(rank, []).append(i)
+        merged, shift = self.merges.get, self.shift  # pairs with a GAP are negative and so never found
         waiting = list(index)
         heapify(waiting)
         while waiting:
@@ -84,24 +97,51 @@ class MergeReplay:
                     held.append(i)
                     continue
                 j = after[i]
-                if ids[i] < 0 or merged(ids[i], ids[j]) != rank:
+                if merged((ids[i] << shift) | ids[j]) != rank:
                     continue  # an earlier merge took one of the two
                 ids[i], ids[j] = rank, GONE
-                after[i] = k = after[j]
-                before[k] = i
-                for left, right in ((before[i], i), (i, k)):
-                    new = merged(ids[left], ids[right])
+                h, k = before[i], after[j]
+                after[i], before[k] = k, i
+                for new, left in (merged((ids[h] << shift) | rank), h), (merged((rank << shift) | ids[k]), i):
                     if new is None:
                         continue
-                    if new not in index:
-                        index[new] = []
+                    if new in index:
+                        index[new].append(left)
+                    else:
+                        index[new] = [left]
                         heappush(waiting, new)
-                    index[new].append(left)
                     if new < rank:  # the rest of this word waits for the earlier merge
                         hold_until = ids.index(GAP, i)
             if held:
                 index.setdefault(rank, []).extend(held)
                 heappush(waiting, rank)
+        return ids
+
+
+class WordIds(dict):
+    """What of each word met so far goes into the result, and the bytes its ids stand for."""
+
+    def __init__(self, content: bytes, digests: bool, most: int = 300_000):
+        self.replay, self.digests, self.most = MergeReplay(content), digests, most
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Merge the new words of ``texts`` together. A full memory keeps the words that they repeat."""
+        if len(self) > self.most:
+            counts = Counter(chain.from_iterable(texts))
+            kept = {word: self[word] for word, count in counts.items() if count > 1 and word in self}
+            self.clear()
+            self.update(kept)
+        new = {word: word.encode() for words in texts for word in words if word not in self}
+        found, tokens = self.replay.encode_words(new.values()), self.replay.tokens
+        for word, data in new.items():
+            ids = found[data]
+            self[word] = ",".join(map(str, ids)) if self.digests else ids, b"".join([tokens[i] for i in ids])
+
+
+@functools.lru_cache(maxsize=2)
+def word_ids(content: bytes, digests: bool) -> WordIds:
+    """One for each Python worker, so that the tasks it runs share what they learnt."""
+    return WordIds(content, digests)
 
 
 def encode_texts(docs: DataFrame, rank_file: str, block_chars: int = 2_000_000) -> DataFrame:
@@ -112,11 +152,11 @@ def encode_texts(docs: DataFrame, rank_file: str, block_chars: int = 2_000_000)
     empty table gives an empty result; repeated rows are encoded alike.
     """
 
-    def whole(ids: list[list[int]], decoded: list[bytes]) -> tuple:
-        return [i for word in ids for i in word], b"".join(decoded)
+    def whole(parts: list[tuple[list[int], bytes]]) -> tuple:
+        return [i for ids, _ in parts for i in ids], b"".join([data for _, data in parts])
 
-    schema = "doc_id long, ids array<int>, decoded binary"
-    return _encode(docs, rank_file, block_chars, schema, lambda ids: ids, whole)
+    types = (pa.int64(), pa.list_(pa.int32()), pa.binary())
+    return _encode(docs, rank_file, block_chars, "doc_id long, ids array<int>, decoded binary", types, whole)
 
 
 def encode_digests(docs: DataFrame, rank_file: str, block_chars: int = 2_000_000) -> DataFrame:
@@ -125,43 +165,40 @@ def encode_digests(docs: DataFrame, rank_file: str, block_chars: int = 2_000_000
     ``ids_sha256`` is taken over the decimal ids joined by commas.
     """
 
-    def whole(parts: list[tuple[int, str]], decoded: list[bytes]) -> tuple:
-        text = ",".join([p[1] for p in parts])
-        return sum([p[0] for p in parts]), _sha256(text.encode()), _sha256(b"".join(decoded))
+    def whole(parts: list[tuple[str, bytes]]) -> tuple:
+        ids = ",".join([ids for ids, _ in parts])
+        return ids.count(",") + bool(ids), _sha256(ids.encode()), _sha256(b"".join([data for _, data in parts]))
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return _encode(docs, rank_file, block_chars, schema, lambda ids: (len(ids), ",".join(map(str, ids))), whole)
+    types = (pa.int64(), pa.int64(), pa.string(), pa.string())
+    return _encode(docs, rank_file, block_chars, schema, types, whole, digests=True)
 
 
 def _sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
-def _encode(docs: DataFrame, rank_file: str, block_chars: int, schema: str, of_word, of_text) -> DataFrame:
+def _encode(
+    docs: DataFrame,
+    rank_file: str,
+    block_chars: int,
+    schema: str,
+    types: tuple[pa.DataType, ...],
+    whole: Callable[[list[tuple]], tuple],
+    digests: bool = False,
+) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        replay, find = MergeReplay(content.value), regex.compile(PATTERN).findall
-        known: dict[str, tuple] = {}
+        known, find = word_ids(content.value, digests), regex.compile(PATTERN).findall
 
         def block(doc_ids: list, texts: list[list[str]]) -> pa.RecordBatch:
-            if len(known) > 300_000:
-                known.clear()
-            new = {w: w.encode() for words in texts for w in words if w not in known}
-            ids = replay.encode_words(new.values())
-            for word, data in new.items():
-                known[word] = of_word(ids[data]), b"".join([replay.tokens[i] for i in ids[data]])
-            rows = []
-            for words in texts:
-                parts = [known[w] for w in words]
-                rows.append(of_text([p[0] for p in parts], [p[1] for p in parts]))
-            columns = [doc_ids, *(zip(*rows))]
+            known.learn(texts)
+            rows = [whole([known[word] for word in words]) for words in texts]
+            columns = [doc_ids, *zip(*rows)]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-        types = [pa.int64(), pa.list_(pa.int32()), pa.binary()]
-        if "n_tokens" in names:
-            types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
         for batch in batches:
             doc_ids, texts, chars = [], [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

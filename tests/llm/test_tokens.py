@@ -30,6 +30,15 @@ def test_merge_replay_gives_the_library_s_ids(encoding):
     assert all(ids[w] == encoding._encode_single_piece(w) for w in words)
 
 
+def test_a_full_memory_keeps_repeated_words(encoding):
+    known = bpe.WordIds(bpe.read_ranks(RANKS), digests=False, most=50)
+    for start in range(0, 300, 20):
+        texts = [[f" word{i}", " often", " often"] for i in range(start, start + 40)]
+        known.learn(texts)
+        assert all(known[w] == (encoding.encode_ordinary(w), w.encode()) for words in texts for w in words)
+        assert len(known) < 100
+
+
 def test_texts_come_back_from_their_ids(spark, encoding):
     docs = odd_documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
