@@ -37,6 +37,9 @@ HINTS = {
 RANDOM = "random"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+#: A part of a text, of some 4000 characters at least: it ends after a character that no secret
+#: holds, or after a space that can't stand between a name and its secret.
+PART = r"""(?s).{4000,}?(?:[^A-Za-z0-9+/_.=:"'\x20-]|[^:=\x20]\x20(?![\x20:=]))|.+"""
 #: Weight of a pair's character classes beside the pair itself.
 BACK_OFF = 0.2
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -187,6 +190,42 @@ def _named(spans: Column, kind: str, rank: int) -> Column:
     ).cast(SPANS)
 
 
+def _in_part(part: Column, model: list[float], min_score: float) -> Column:
+    """The secrets of one part of a text: ``known`` and ``random`` spans, counted from its start."""
+
+    def stretches(rest: Column) -> Column:
+        def within(span: Column) -> Column:
+            def moved(s: Column) -> Column:
+                return F.struct((span["start"] + s["start"]).alias("start"), (span["start"] + s["end"]).alias("end"))
+
+            token = F.substring(rest, span["start"] + 1, span["end"] - span["start"])
+            return F.transform(bind(token, lambda t: random_stretches(t, model, min_score)), moved)
+
+        return F.when(rest.rlike(TOKEN), F.flatten(F.transform(find_spans(rest, TOKEN), within))).otherwise(no_spans())
+
+    found = [
+        _named(F.when(part.rlike(HINTS[kind]), find_spans(part, pattern, group, least)).otherwise(no_spans()), kind, i)
+        for i, (kind, pattern, group, least) in enumerate(KNOWN_FORMATS)
+    ]
+
+    def both(known: Column) -> Column:
+        chosen = bind(_blanked(part, known), stretches)
+        return F.struct(known.alias("known"), _named(chosen, RANDOM, len(KNOWN_FORMATS)).alias("random"))
+
+    return bind(F.sort_array(F.concat(*found)), both)
+
+
+def _in_parts(docs: DataFrame, model: list[float] | None, min_score: float) -> Column:
+    """For each part of ``text`` its own ``text`` and its secrets.
+
+    Parts end where no secret can be, so that the work on a long text with many
+    secrets grows with its length only.
+    """
+    model = train_pair_models(labelled_samples(docs)) if model is None else model
+    parts = F.regexp_extract_all(text_or_empty(), F.lit(PART), F.lit(0))
+    return F.transform(parts, lambda p: F.struct(p.alias("text"), _in_part(p, model, min_score).alias("secrets")))
+
+
 def find_secrets(docs: DataFrame, model: list[float] | None = None, min_score: float = 12.0) -> DataFrame:
     """``docs`` with ``known_secrets`` and ``random_secrets``: arrays of start, rank, end and kind.
 
@@ -196,29 +235,30 @@ def find_secrets(docs: DataFrame, model: list[float] | None = None, min_score: f
     on words of ``docs``. Null and empty texts have no secrets; an empty
     table gives an empty result; repeated rows get the same spans.
     """
-    text = text_or_empty()
-    model = train_pair_models(labelled_samples(docs)) if model is None else model
-    found = [
-        _named(F.when(text.rlike(HINTS[kind]), find_spans(text, pattern, group, least)).otherwise(no_spans()), kind, i)
-        for i, (kind, pattern, group, least) in enumerate(KNOWN_FORMATS)
-    ]
-    known = F.sort_array(F.concat(*found))
 
-    def stretches(rest: Column) -> Column:
-        def within(span: Column) -> Column:
-            def moved(s: Column) -> Column:
-                return F.struct((span["start"] + s["start"]).alias("start"), (span["start"] + s["end"]).alias("end"))
+    def moved(spans: Column, by: Column) -> Column:
+        def shift(s: Column) -> Column:
+            return F.struct((s["start"] + by).alias("start"), s["rank"], (s["end"] + by).alias("end"), s["kind"])
 
-            token = F.substring(rest, span["start"] + 1, span["end"] - span["start"])
-            return F.transform(bind(token, lambda t: random_stretches(t, model, min_score)), moved)
+        return F.transform(spans, shift)
 
-        return F.when(rest.rlike(TOKEN), F.flatten(F.transform(find_spans(rest, TOKEN), within))).otherwise(no_spans())
+    def whole(parts: Column) -> Column:
+        starts = F.aggregate(
+            parts, F.array(F.lit(0)), lambda seen, p: F.concat(seen, F.array(F.element_at(seen, -1) + F.length(p["text"])))
+        )
+
+        def of(kind: str) -> Column:
+            return F.flatten(F.zip_with(parts, starts, lambda p, at: moved(F.coalesce(p["secrets"][kind], F.array()), at)))
+
+        return F.struct(of("known").cast(SPANS).alias("known"), of("random").cast(SPANS).alias("random"))
 
-    chosen = bind(_blanked(text, F.col("known_secrets")), stretches)
+    found = F.col("_secrets")
     return (
-        docs.drop("known_secrets", "random_secrets")
-        .withColumn("known_secrets", known)
-        .withColumn("random_secrets", _named(chosen, RANDOM, len(KNOWN_FORMATS)))
+        docs.drop("known_secrets", "random_secrets", "_secrets")
+        .withColumn("_secrets", bind(_in_parts(docs, model, min_score), whole))
+        .withColumn("known_secrets", found["known"])
+        .withColumn("random_secrets", found["random"])
+        .drop("_secrets")
     )
 
 
@@ -231,24 +271,28 @@ def all_secrets() -> Column:
     return F.sort_array(F.concat("known_secrets", "random_secrets"))
 
 
-def mask_secrets(docs: DataFrame, model: list[float] | None = None, mask: str = "[SECRET]") -> DataFrame:
+def mask_secrets(
+    docs: DataFrame, model: list[float] | None = None, mask: str = "[SECRET]", min_score: float = 12.0
+) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; overlapping ones become one mask.
 
-    Texts without secrets, null ones included, stay as they are.
+    Texts without secrets, null ones included, stay as they are, and so does every other column.
     """
-    text = F.col("text")
 
-    def step(seen: Column, s: Column) -> Column:
-        gap = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-        out = F.when(s["start"] >= seen["at"], F.concat(seen["out"], gap, F.lit(mask))).otherwise(seen["out"])
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), out.alias("out"))
-
-    masked = F.aggregate(
-        all_secrets(),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        step,
-        lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))),
-    )
-    found = find_secrets(docs, model)
-    has_any = F.size("known_secrets") + F.size("random_secrets") > 0
-    return found.withColumn("text", F.when(has_any, masked).otherwise(text)).select(docs.columns)
+    def masked(part: Column) -> Column:
+        text = part["text"]
+
+        def step(seen: Column, s: Column) -> Column:
+            gap = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
+            out = F.when(s["start"] >= seen["at"], F.concat(seen["out"], gap, F.lit(mask))).otherwise(seen["out"])
+            return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), out.alias("out"))
+
+        return F.aggregate(
+            F.sort_array(F.concat(part["secrets"]["known"], part["secrets"]["random"])),
+            F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+            step,
+            lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))),
+        )
+
+    text = F.array_join(F.transform(_in_parts(docs, model, min_score), masked), "")
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), text))
