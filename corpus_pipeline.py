@@ -18,37 +18,46 @@ from quotewise.llm.quality import apply_quality_rules
 from quotewise.llm.secrets import mask_secrets
 
 
+def _whole_rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """Identifier and text next to each whole row, whose columns no operator then sees or changes."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"), *more)
+
+
 def _keep(docs: DataFrame, decisions: DataFrame, text: Column) -> DataFrame:
     """The rows of ``docs`` that ``decisions`` keeps, matched by identifier and digest of ``text``.
 
     Of rows that repeat both, one stays.
     """
-    key = ["_id", "_digest"]
-    kept = decisions.where("kept").select(F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_sha256").alias("_digest"))
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
-    named = named.withColumn("_digest", F.sha2(text.cast("binary"), 256))
-    return named.join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)
+    id_and_digest = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id")]
+    kept = decisions.where("kept").select(*id_and_digest, F.col("text_sha256").alias("digest"))
+    rows = _whole_rows(docs, *id_and_digest, F.sha2(text.cast("binary"), 256).alias("digest"))
+    return rows.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("document.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    """The documents that pass the quality rules. Null and empty texts fail; an empty table stays empty."""
+    return apply_quality_rules(_whole_rows(docs)).where("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of equal texts. Null and empty texts are equal; an empty table stays empty."""
     lower = F.translate(text_or_empty(), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return _keep(docs, find_copies(docs), lower)
+    return _keep(docs, find_copies(docs.select("doc_id", "text")), lower)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return _keep(docs, join_similar(docs), text_or_empty())
+    """One document of each group of near copies. Texts too short to compare only equal themselves."""
+    return _keep(docs, join_similar(docs.select("doc_id", "text")), text_or_empty())
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document, with a mask in place of each secret. Null texts stay null; an empty table stays empty."""
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The tokens of every document, packed into sequences. A null or empty text has one, its end."""
     return pack(token_pieces(docs, tokenizer_path("word_bpe_49k.json")))
 
 
