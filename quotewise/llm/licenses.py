@@ -94,6 +94,27 @@ LICENSES = (
     ("elastic-2.0", "elastic", r"elastic licen[cs]e(?: version| v)?(?: 2 0)?"),
 )
 
+#: The same for names without a version.
+FAMILIES = (
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e"),
+    ("mpl", "mozilla", r"mozilla public licen[cs]e"),
+    ("epl", "eclipse", r"eclipse public licen[cs]e"),
+    ("artistic", "artistic", r"artistic licen[cs]e"),
+    ("bsd", "berkeley", r"berkeley software distribution licen[cs]e"),
+    ("cc", "creative commons", r"creative commons (?:public )?licen[cs]e"),
+)
+
+#: Creative Commons licences by the words of their full names.
+CC_KINDS = {
+    "cc-by": "attribution",
+    "cc-by-sa": "attribution share ?alike",
+    "cc-by-nd": "attribution no ?deriv(?:ative)?s?(?: works)?",
+    "cc-by-nc": "attribution non ?commercial",
+    "cc-by-nc-sa": "attribution non ?commercial share ?alike",
+    "cc-by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?",
+}
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 #: The same for short names and web addresses, which need no "licence" beside them.
 SHORT_NAMES = (
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?(?: only| or later)?"),
@@ -124,8 +145,9 @@ SHORT_NAMES = (
     ("isc", "isc", r"(?:licen[cs]ed under (?:the )?isc|opensource org licenses isc)"),
     ("mpl-1.1", "mpl", r"mpl ?v?1 1"),
     ("mpl-2.0", "mpl", r"(?:mpl ?v?2(?: 0)?|mozilla org mpl 2 0)"),
-    ("epl-1.0", "epl", r"epl ?v?1(?: 0)?"),
-    ("epl-2.0", "epl", r"epl ?v?2(?: 0)?"),
+    # A bare "EPL 2-0" is a football result.
+    ("epl-1.0", "epl", r"(?:epl ?v1(?: 0)?|licen[cs]ed? (?:under )?(?:the )?epl 1 0|epl 1 0 licen[cs]ed?)"),
+    ("epl-2.0", "epl", r"(?:epl ?v2(?: 0)?|licen[cs]ed? (?:under )?(?:the )?epl 2 0|epl 2 0 licen[cs]ed?)"),
     ("cddl-1.0", "cddl", r"cddl(?: ?v?1 0)?"),
     ("eupl-1.2", "eupl", r"eupl(?: ?v?1 2)?"),
     ("bsl-1.0", "boost", r"boost org license 1 0(?: txt)?"),
@@ -139,7 +161,7 @@ SHORT_NAMES = (
         (f"cc-{kind}-{version}", f"licenses {words}", f"creativecommons org licenses {words} {version.replace('.', ' ')}")
         for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
         for words in (kind.replace("-", " "),)
-        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+        for version in CC_VERSIONS
     ),
 )
 
@@ -174,6 +196,8 @@ FORMS = (
     (r"", 1, 0.8),
 )
 PHRASE_SCORE = 0.7
+#: What may not follow a name with a version: the rest of a longer version, as in "2.4".
+LONGER_VERSION = r"(?! [0-9]{1,2}(?![^ ]))"
 SHORT_NAME_SCORE, SENTENCE_SCORE = 0.75, 0.9
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -190,17 +214,36 @@ CC_BY = rf"cc{NOT_WORD}by"
 RULE = "struct<keyword:string,pattern:string,priority:int,score:double,label:string>"
 
 
+def _creative_commons() -> list[tuple[str, str, str]]:
+    """Label, keyword and pattern of each Creative Commons licence's full name, with and without a version."""
+    found = []
+    for kind, words in CC_KINDS.items():
+        name = f"(?:creative commons|cc) {words}"
+        found.append((kind, "attribution", f"{name} licen[cs]e"))
+        for version in CC_VERSIONS:
+            place = "(?: (?:international|unported|generic))?(?: public)?(?: licen[cs]e)?"
+            number = version.replace(".", " ")
+            found.append((f"{kind}-{version}", f" {number}", f"{name}(?: licen[cs]e)?(?: version| v)? ?{number}{place}"))
+    return found
+
+
 def signature_rules() -> list[tuple[str, str, int, float, str]]:
     """Keyword, pattern, priority, score and label: one rule for each licence and form, short name and sentence."""
     rules = []
+
+    def add(keyword: str, body: str, priority: int, score: float, label: str) -> None:
+        end = LONGER_VERSION if label[-1].isdigit() else ""
+        rules.append((keyword, f"(?<![^ ])(?:{body})(?![^ ]){end}", priority, score, label))
+
+    full_names = (*LICENSES, *FAMILIES, *_creative_commons())
     for prefix, priority, score in FORMS:
-        for label, keyword, name in LICENSES:
+        for label, keyword, name in LICENSES if priority == 3 else full_names:
             by_id = priority == 3
             body = label.replace(".", " ").replace("-", " ") if by_id else name
-            pattern = f"(?<![^ ]){prefix}{body}(?![^ ])"
-            rules.append(("spdx" if by_id else keyword, pattern, priority, score, label))
+            add("spdx" if by_id else keyword, prefix + body, priority, score, label)
     for known, score in ((SHORT_NAMES, SHORT_NAME_SCORE), (SENTENCES, SENTENCE_SCORE)):
-        rules += [(keyword, f"(?<![^ ])(?:{name})(?![^ ])", 1, score, label) for label, keyword, name in known]
+        for label, keyword, name in known:
+            add(keyword, name, 1, score, label)
     return rules
 
 
