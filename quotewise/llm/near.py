@@ -93,9 +93,11 @@ def _compare_tiles(members: DataFrame, threshold: float, tolerance: float) -> Da
             stay, done = matches >= least, n
             a, b, matches = a[stay], b[stay], matches[stay]
         # A pair that shares several bands counts in the first one only.
-        bands = (values[a] == values[b]).reshape(-1, BANDS, ROWS).all(axis=2)
-        own = bands.argmax(axis=1) == table["band"][0].as_py()
-        a, b = a[own], b[own]
+        here = table["band"][0].as_py()
+        for band in range(here + 1):
+            part = slice(band * ROWS, (band + 1) * ROWS)
+            stay = (values[a, part] == values[b, part]).all(axis=1) == (band == here)
+            a, b = a[stay], b[stay]
 
         sizes = np.array([len(s) for s in sets])
         _, codes = np.unique(np.concatenate(sets), return_inverse=True)
