@@ -43,16 +43,16 @@ def _topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the topic stream exactly once, as stored."""
+    """Every record of the topic stream exactly once, as stored.
+
+    Records go straight to Spark's file sink, whose commit log keeps a replayed batch
+    from being stored twice.
+    """
     out = new_location(spark, "topic_stream_source")
-    run_to_end(
-        _topic_stream(spark, data_dir),
-        batch_table_writer(f"{out}/records"),
-        f"{out}/_checkpoint",
-        state_partitions=_cores(spark),
-    )
-    schema = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    return read_batch_table(spark, f"{out}/records", schema).select(*MESSAGE_SCHEMA.fieldNames())
+    records = _topic_stream(spark, data_dir, FILES_A_BATCH).writeStream.format("parquet")
+    records = records.option("path", f"{out}/records").option("checkpointLocation", f"{out}/_checkpoint")
+    records.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/records")
 
 
 BATCH_LOG_SCHEMA = T.StructType(

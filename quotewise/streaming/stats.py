@@ -52,7 +52,8 @@ def stream_spread_stats(messages: DataFrame, window: str = DEFAULT_WINDOW, water
 
     Output: ``window_start``, ``window_end`` and the four metrics. With
     ``watermark`` the event-time lateness bound is declared on the quotes,
-    which lets append mode emit final windows and evict their state.
+    which lets append mode emit final windows and evict their state. Spark's
+    watermark begins at 1970, so quotes from before are late from the start.
     """
     ticks = spread_ticks_stream(messages)
     if watermark:
