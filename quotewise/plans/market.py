@@ -17,7 +17,7 @@ from quotewise.sources.files import new_location, read_if_present, rebalanced_fo
 from quotewise.sources.history import QuoteHistory
 from quotewise.sources.lines import read_point_lines, write_point_lines
 from quotewise.sources.topic import read_topic
-from quotewise.streaming import boards
+from quotewise.streaming import boards, late
 
 
 #: Files of the topic that one micro-batch takes at most.
@@ -87,6 +87,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.recorded_outages(spark, _run(spark, data_dir, "feed_outages", boards.feed_outages_stream))
 
 
+def late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes that came after the statistics of their second were final, after the topic has been read as a stream."""
+    return late.late_quotes(spark, _run(spark, data_dir, "late_quotes", late.late_quotes_stream))
+
+
 def spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds in which a subscribed symbol's spread is far above normal, after the topic has been read as a stream."""
     norms = boards.normal_spreads(tables.read_subscriptions(spark, data_dir), tables.read_spread_points(spark, data_dir))

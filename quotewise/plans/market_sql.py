@@ -133,3 +133,16 @@ SELECT symbol, make_timestamp(s * 1000000) AS time, avg_spread, norm
 FROM seconds JOIN subscriptions USING (symbol) JOIN norms USING (measurement)
 WHERE active AND avg_spread > 3 * norm + 0.000001
 """
+
+LATE_QUOTES = f"""
+WITH {DECODED_MESSAGES},
+ordered AS (
+    SELECT topic, "partition", "offset", {_floor_div('"timestamp"', '1000000000')} AS ws, ask_price - bid_price AS spread,
+           max("timestamp") OVER (
+               PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           ) AS newest_before
+    FROM decoded WHERE "timestamp" IS NOT NULL
+)
+SELECT topic, "partition", "offset", make_timestamp(ws * 1000000) AS window_start, spread, newest_before
+FROM ordered WHERE (ws + 1)::HUGEINT * 1000000000 <= newest_before::HUGEINT - 1000000000
+"""

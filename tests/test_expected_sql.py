@@ -54,6 +54,7 @@ CASES = {
     "latest_quotes": (market.latest_quotes, market_sql.LATEST_QUOTES),
     "feed_outages": (market.feed_outages, market_sql.FEED_OUTAGES),
     "spread_alerts": (market.spread_alerts, market_sql.SPREAD_ALERTS),
+    "late_quotes": (market.late_quotes, market_sql.LATE_QUOTES),
     "moving_average_stream": (streams.moving_average_stream, expected_sql.MOVING_AVERAGE_STREAM),
 }
 

@@ -15,7 +15,7 @@ from quotewise.schema import VERSION_SCHEMA
 from quotewise.sources.history import QuoteHistory
 from quotewise.sources.lines import read_point_lines, write_point_lines
 from quotewise.sources.topic import read_topic
-from quotewise.streaming import boards
+from quotewise.streaming import boards, late
 from tests.compare import assert_same_rows, spark_rows
 from tests.helpers import T0_NS, captures, messages
 
@@ -167,3 +167,60 @@ def test_even_and_odd_medians(spark):
     rows = [("a", v) for v in (4.0, 1.0, 1.0, 3.0)] + [("b", 2.0), ("b", None), (None, 5.0)]
     found = market.exact_median(spark.createDataFrame(rows, "g string, v double"), ["g"], "v").collect()
     assert {r.g: (r.n, r.median) for r in found} == {"a": (4, 2.0), "b": (1, 2.0), None: (1, 5.0)}
+
+
+def test_late_quotes_and_closed_seconds_do_not_depend_on_batches(spark, scratch):
+    """Against a plain walk through each partition, with the job stopped and started again in between."""
+    rng = random.Random(13)
+    times = [[T0_NS + (i // 4 + rng.choice([0, 0, 0, -1, -3, 2])) * SECOND + rng.randrange(SECOND) for i in range(120)] for _ in "ab"]
+    spreads = [[rng.choice([None, 0.5, 0.25, -1.0]) for _ in range(120)] for _ in "ab"]
+    expected, windows, newest = {}, defaultdict(list), [None, None]
+    for p in (0, 1):
+        for i, (t, s) in enumerate(zip(times[p], spreads[p])):
+            second = t // SECOND
+            if newest[p] is not None and (second + 1) * SECOND <= newest[p] - SECOND:
+                expected[p, i] = (second, s, newest[p])
+            else:
+                windows[p, second].append(s)
+            newest[p] = max(t, newest[p] or t)
+    assert len(expected) > 5
+    closed = {k: v for k, v in windows.items() if (k[1] + 2) * SECOND <= newest[k[0]]}
+
+    def add_files(first, last, step):
+        for i in range(first, last, step):
+            for p in (0, 1):
+                texts = [
+                    json.dumps({"bid_price": 0 if s is not None else None, "ask_price": s, "timestamp": t})
+                    for t, s in zip(times[p], spreads[p])
+                ]
+                rows = messages(spark, texts, p).where(F.col("offset").between(i, min(last, i + step) - 1))
+                rows.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+
+    def run():
+        topic = read_topic(spark, path=f"{scratch}/topic", max_per_trigger=3)
+        args = (f"{scratch}/results", f"{scratch}/checkpoint")
+        late.late_quotes_stream(topic, *args, trigger={"availableNow": True}, state_partitions=2).awaitTermination()
+
+    add_files(0, 70, 35)
+    run()
+    add_files(70, 120, 50)
+    run()
+    found = late.late_quotes(spark, f"{scratch}/results").withColumn("second", F.unix_seconds("window_start")).collect()
+    assert {(r.partition, r.offset): (r.second, r.spread, r.newest_before) for r in found} == expected
+    assert len(found) == len(expected)
+    stats = late.closed_window_stats(spark, f"{scratch}/results").withColumn("second", F.unix_seconds("window_start")).collect()
+    assert {(r.partition, r.second): r.sample_size for r in stats} == {k: len(v) for k, v in closed.items()}
+    for r in stats:
+        known = [s for s in closed[r.partition, r.second] if s is not None]
+        mean = sum(known) / len(known) if known else None
+        assert (r.min_spread, r.max_spread) == (min(known, default=None), max(known, default=None))
+        assert r.avg_spread == mean or math.isclose(r.avg_spread, mean)
+
+
+def test_newest_timestamps_pass_from_block_to_block(spark):
+    rng = random.Random(14)
+    rows = [("t", 0, i, rng.randrange(1000) + i) for i in range(300) if i % 7]
+    quotes = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp long")
+    clocks = spark.createDataFrame([("t", 0, 500), ("t", 1, 9999)], "topic string, partition int, newest long")
+    found = {r.offset: r.newest_before for r in late.with_newest_before(quotes, clocks, 16).collect()}
+    assert found == {o: max([500, *(t for *_, other, t in rows if other < o)]) for *_, o, _ in rows}
