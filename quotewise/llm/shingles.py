@@ -12,9 +12,14 @@ _FOLD = bytes(
 )
 
 
+def folded(text: bytes) -> bytes:
+    """UTF-8 ``text`` without case (A to Z), and with spaces for all that separates words."""
+    return text.translate(_FOLD)
+
+
 def words_of(text: bytes) -> list[bytes]:
     """Words of UTF-8 ``text``, without case (A to Z) and ASCII punctuation."""
-    return text.translate(_FOLD).split()
+    return folded(text).split()
 
 
 def shingles_of(words: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
