@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,3 +48,19 @@ def save_and_read(df: DataFrame, name: str) -> DataFrame:
     path = new_location(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def saved_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as :func:`save_and_read` gives it, for the length of a ``with`` block.
+
+    The table is removed afterwards, so whatever is made from it must be written by then.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, name)
+    df.write.parquet(path)  # refuses a folder that exists, so this one is new
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
