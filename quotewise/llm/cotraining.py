@@ -8,18 +8,20 @@ aside, and their evidence is added up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewise.llm.common import text_or_empty
+from quotewise.llm.common import save_and_read, text_or_empty
 
 TEXT_FEATURES, PAGE_FEATURES = 2048, 64
+#: Into how many groups languages fall, by a hash, where each gets its own share.
+LANGUAGE_GROUPS = 16
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -74,34 +76,24 @@ class QualityModel:
         return tuple(a * (x @ w[:-1] + w[-1]) + b for x, w, (a, b) in views)
 
 
+#: For each view, the rows it is sure of: features of the text and of the page, and labels.
+Lessons = tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]
+
+
 def co_train(
-    text: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = 3, share: float = 0.1, sure: float = 0.9
+    text: np.ndarray, page: np.ndarray, labels: np.ndarray, teach: Callable[[list[np.ndarray]], Lessons], rounds: int = 3
 ) -> QualityModel:
-    """A model from rows with a label (0 or 1) and rows without (NaN).
+    """A model from rows with a label (0 or 1), and from what the views teach each other.
 
-    Every fourth labelled row is kept aside for calibration. In each round, of the
-    rows without a label, each view passes on the surest ``share`` of either
-    class, if it gives them at least ``sure``.
+    Every fourth row is kept aside for calibration. In each round, ``teach`` takes the weights
+    of both views; what one view is sure of, the other one learns.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    aside, taught = known[::4], np.setdiff1d(known, known[::4])
-    free = np.flatnonzero(np.isnan(labels))
-    views = (text, page)
-    extra: list[dict[int, float]] = [{}, {}]
-    weights = []
+    aside, views = np.arange(len(labels)) % 4 == 0, (text, page)
+    known = [[(x[~aside], labels[~aside])] for x in views]
     for left in range(rounds, -1, -1):
-        weights = []
-        for x, pseudo in zip(views, extra):
-            rows = np.concatenate([taught, np.array(list(pseudo), np.int64)])
-            weights.append(fit_logistic(x[rows], np.concatenate([labels[taught], list(pseudo.values())])))
-        if not left or not len(free):
-            break
-        for i, (x, w) in enumerate(zip(views, weights)):
-            p = _sigmoid(x[free] @ w[:-1] + w[-1])
-            order, n = np.argsort(p), max(1, int(share * len(free)))
-            chosen = {int(free[k]): 1.0 for k in order[-n:] if p[k] >= sure}
-            chosen |= {int(free[k]): 0.0 for k in order[:n] if p[k] <= 1 - sure}
-            extra[1 - i] = chosen | extra[1 - i]
+        weights = [fit_logistic(*map(np.concatenate, zip(*rows))) for rows in known]
+        for i, lesson in enumerate(teach(weights) if left else ()):
+            known[1 - i].append((lesson[1 - i], lesson[2]))
     scales = []
     for x, w in zip(views, weights):
         z = (x[aside] @ w[:-1] + w[-1])[:, None]
@@ -110,16 +102,51 @@ def co_train(
     return QualityModel(*weights, *scales)
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    """The given rows' label and both feature vectors."""
+def surest_documents(
+    docs: DataFrame, taken: DataFrame, weights: list[np.ndarray], per_group: int = 25, sure: float = 0.9
+) -> DataFrame:
+    """``doc_id, view, label`` of the documents that each view is surest of, out of all but those in ``taken``.
+
+    At most ``per_group`` for each view, label and group of languages, so that common
+    languages don't crowd out rare ones. A view must give the label at least ``sure``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, page = _both(batch)
-            columns = [batch.column("label"), *(pa.array([r.tobytes() for r in x], pa.binary()) for x in (text, page))]
-            yield pa.RecordBatch.from_arrays(columns, names=["label", "text", "page"])
+            for view, (x, w) in enumerate(zip(_both(batch), weights)):
+                p = _sigmoid((x @ w[:-1] + w[-1]).astype(np.float64))
+                at = np.flatnonzero(np.maximum(p, 1 - p) >= sure)
+                found = batch.select(["doc_id", "lang"]).take(pa.array(at))
+                columns = [*found.columns, pa.array(np.full(len(at), view, np.int32)), pa.array(p[at])]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", "view", "p"])
+
+    scored = _inputs(docs).where("doc_id is not null").mapInArrow(run, "doc_id long, lang string, view int, p double")
+    label = F.round("p").alias("label")
+    group = F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_GROUPS)).alias("languages")
+    free = scored.join(taken, "doc_id", "left_anti").groupBy("doc_id", "view").agg(F.max("p").alias("p"), F.min("lang").alias("lang"))
+    best_first = Window.partitionBy("view", "label", "languages").orderBy(F.abs(F.col("p") - 0.5).desc(), "doc_id")
+    ranked = free.select("doc_id", "view", "p", label, group).withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= per_group).select("doc_id", "view", "label")
+
 
-    return docs.mapInArrow(run, "label double, text binary, page binary")
+def _examples(docs: DataFrame, chosen: DataFrame) -> Lessons:
+    """The features and labels of the few documents in ``chosen``, for each view that chose them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = [pa.array([r.tobytes() for r in x], pa.binary()) for x in _both(batch)]
+            columns = [*batch.select(["doc_id", "view", "label"]).columns, *features]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "view", "label", "text", "page"])
+
+    rows = _inputs(docs).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "view"])
+    found = rows.mapInArrow(run, "doc_id long, view int, label double, text binary, page binary").toArrow()
+    found = found.sort_by([("label", "ascending"), ("doc_id", "ascending")])  # the same folds whatever the order of arrival
+    view, labels = found["view"].to_numpy(), found["label"].to_numpy().astype(np.float32)
+    text, page = (
+        np.frombuffer(b"".join(found[c].to_pylist()), np.float32).reshape(-1, n)
+        for c, n in (("text", TEXT_FEATURES), ("page", PAGE_FEATURES))
+    )
+    return tuple((text[view == i], page[view == i], labels[view == i]) for i in (0, 1))
 
 
 def _both(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -136,26 +163,29 @@ def _inputs(docs: DataFrame) -> DataFrame:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000) -> QualityModel | None:
-    """A model from at most ``sample_rows`` labelled documents and as many without a label.
+    """A model from at most ``sample_rows`` labelled documents, half of each kind, and all without a label.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Without labels of both kinds there
-    is no model.
+    is no model. In each round, every document without a label is scored, and the surest
+    ones leave the rest as if they had been labelled.
     """
     labels = labels.where("doc_id is not null and quality is not null")
-    by_chance = F.xxhash64("doc_id")
-    labelled = labels.groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    pool = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    pool = pool.join(labelled, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("double").alias("label"))
-    parts = [x.orderBy(by_chance, "doc_id").limit(sample_rows) for x in (labelled, pool)]
-    # At most twice ``sample_rows`` rows of two numbers: small enough to broadcast.
-    chosen = F.broadcast(parts[0].unionAll(parts[1]))
-    rows = _features(_inputs(docs).join(chosen, "doc_id").dropDuplicates(["doc_id"])).toArrow()
-    y = np.array([np.nan if v is None else v for v in rows["label"].to_pylist()], np.float32)
-    if {0.0, 1.0} - set(y.tolist()):
+    labelled = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").cast("double").alias("label"))
+    here = labelled.join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi")
+    kinds = [here.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows // 2) for kind in (0, 1)]
+    sample = save_and_read(kinds[0].unionAll(kinds[1]).select("doc_id", F.lit(0).alias("view"), "label"), "labelled-sample")
+    text, page, y = _examples(docs, sample)[0]
+    if len(set(y.tolist())) < 2:
         return None
-    text, page = (np.array([np.frombuffer(v.as_py(), np.float32) for v in rows[c]]) for c in ("text", "page"))
-    order = np.lexsort([text[:, 1], text[:, 0], y])  # the same folds whatever the order of arrival
-    return co_train(text[order], page[order], y[order])
+    taken = labelled.select("doc_id")
+
+    def teach(weights: list[np.ndarray]) -> Lessons:
+        nonlocal taken
+        surest = save_and_read(surest_documents(docs, taken, weights), "pseudo-labels")
+        taken = taken.unionAll(surest.select("doc_id"))
+        return _examples(docs, surest)
+
+    return co_train(text, page, y, teach)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -107,6 +107,25 @@ def test_co_trained_model_on_held_out_labels(spark, data_root):
     assert cotraining.train_quality_model(docs, labels.where("quality = 1")) is None
 
 
+def test_rare_languages_get_pseudo_labels(spark):
+    rows = [(i, f"text {i}", "en" if i % 100 else "eo", "web", 6) for i in range(1, 401)] + [(None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    text, page = np.zeros(cotraining.TEXT_FEATURES + 1), np.zeros(cotraining.PAGE_FEATURES + 1)
+    page[-1] = 5  # this view is sure that all are good, the other one of nothing
+    taken = docs.select("doc_id").where("doc_id in (1, 100)")
+    found = cotraining.surest_documents(docs, taken, [text, page], per_group=3).collect()
+    assert {(r.view, r.label) for r in found} == {(1, 1.0)}
+    assert sorted(r.doc_id for r in found) == [2, 3, 4, 200, 300, 400]
+
+
+def test_a_model_from_odd_rows(spark):
+    docs = odd_documents(spark)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality").where("doc_id < 9 or doc_id is null")
+    scores = cotraining.score_quality(docs, cotraining.train_quality_model(docs, labels))
+    assert scores.where("quality_score between 0 and 1").count() == docs.count()
+    assert cotraining.train_quality_model(docs.where("false"), labels) is None
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs, none = odd_documents(spark), no_documents(spark)
     operators = (
