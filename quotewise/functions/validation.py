@@ -90,6 +90,10 @@ def quarantine_reason(value: Column | str = "value", fields: Column | None = Non
     elements = F.try_variant_get(conditions, "$", "array<variant>")
     strings_only = ~F.exists(elements, lambda x: F.coalesce(F.schema_of_variant(x), F.lit("VOID")) != "STRING")
     checks.append(_absent_or_null(t) | (t.startswith("ARRAY") & strings_only))
+    # A field of which the reader can make nothing, such as an object that repeats a key, is NULL like an absent one.
+    unread = F.array_compact(F.array(*[F.when(q.getField(f).isNull(), F.lit(f)) for f in QUOTE_FIELDS]))
+    keys = F.map_keys(F.from_json(payload_text(value), "map<string,string>"))
+    checks.append(~F.when(F.size(unread) > 0, F.coalesce(F.arrays_overlap(unread, keys), F.lit(False))).otherwise(False))
     all_ok = checks[0]
     for c in checks[1:]:
         all_ok = all_ok & c

@@ -69,12 +69,16 @@ def test_quarantine_reasons(spark):
         '{"conditions":["R",1],"timestamp":5}',
         '{"symbol":12,"timestamp":5}',
         '{"bid_price":true,"timestamp":5}',
+        # Made-up objects that repeat a key.
+        '{"symbol":{"a":1,"a":2},"timestamp":5}',
+        '{"bid_price":NaN,"tape":{"a":1,"a":2},"timestamp":5}',
         # Valid records: NaN price, nulls, unknown and upper-case keys.
         '{"bid_price":NaN,"ask_price":null,"BID_PRICE":"x","symbol":null,"conditions":[],"timestamp":5}',
+        '{"note":{"symbol":1,"symbol":2},"timestamp":5}',
         '{"bid_price":1,"ask_price":2e3,"bid_size":-2147483648,"conditions":["R","Y"],"timestamp":-5}',
     ]
     got = {r.offset: r.reason for r in message_quarantine(messages(spark, values)).collect()}
-    expected = ["null_value"] + ["not_object"] * 6 + ["no_timestamp"] * 4 + ["bad_field"] * 6
+    expected = ["null_value"] + ["not_object"] * 6 + ["no_timestamp"] * 4 + ["bad_field"] * 8
     assert got == dict(enumerate(expected))
 
 
