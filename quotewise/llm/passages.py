@@ -3,10 +3,10 @@
 Short runs of words serve as seeds. Seeds that two documents share are
 chained in order, at a cost for the gaps between them, and the words along each
 chain are aligned to find where its passages begin and end. Every place of a
-seed is compared with the seed's first and last document only, so a passage that
-thousands of documents share costs no more than thousands of comparisons. Runs of
-neighbouring seeds are compared likewise: a passage made of common blocks still leads
-to the documents that share all of it.
+seed is first compared with the seed's first and last document, so a passage that
+thousands of documents share costs no more than thousands of comparisons. Then the
+places of a common seed are put in order of what follows them. Neighbours in that order
+go on alike for longest, so they are compared wherever that is longer than the passages found.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from quotewise.llm.shingles import folded
 #: Words of a seed. One in ``SPARSITY`` runs of so many words is a seed, by its hash alone, so
 #: an edit nearby never changes which of the unedited runs are seeds.
 SEED, SPARSITY = 5, 4
-#: How many neighbouring seeds are looked up together where each alone is common.
-RUNS = (4, 8, 16)
+#: How many of the common seeds that follow a place put it in order among the places of its seed.
+AHEAD = 20
 #: Cost of each word between two seeds, on either side.
 GAP_COST = 0.1
 #: Words that a chain spans at least. One seed can be a common turn of phrase; two
@@ -235,36 +235,6 @@ def _seeds(source: DataFrame) -> DataFrame:
     return source.select("doc", "text").mapInArrow(run, "seed long, doc long, place int")
 
 
-def _seed_runs(seeds: DataFrame) -> DataFrame:
-    """Runs of ``RUNS`` neighbouring seeds of a document, as seeds of their own at either end.
-
-    Documents that share a passage share its runs, even if each seed alone is found in many others.
-    A run adds nothing where its seeds all lead to one stretch of the same two documents.
-    """
-    near = Window.partitionBy("doc").orderBy("place")
-    leads_to = F.xxhash64("low", F.col("place") - F.col("low_place"), "high", F.col("place") - F.col("high_place"))
-    first = (F.col("seed").alias("run1"), leads_to.alias("leads_to"), F.lit(True).alias("one_way1"))
-    runs, size = seeds.select("doc", "place", *first), 1
-    while size < max(RUNS):  # a run is two runs of half its length
-        run = F.xxhash64(f"run{size}", F.lead(f"run{size}", size).over(near))
-        one_way = F.col(f"one_way{size}") & F.lead(f"one_way{size}", size).over(near)
-        one_way &= F.col("leads_to") == F.lead("leads_to", size).over(near)
-        runs = runs.withColumns({f"run{2 * size}": run, f"one_way{2 * size}": one_way})
-        size *= 2
-    ends = [F.lead("place", n - 1).over(near).alias(f"end{n}") for n in RUNS]
-    placed = runs.select("doc", "place", *(f"{c}{n}" for c in ("run", "one_way") for n in RUNS), *ends)
-    both = [
-        F.struct(
-            F.xxhash64(f"run{n}", F.lit(end)).alias("seed"),
-            F.when(F.col(f"end{n}").isNotNull() & ~F.col(f"one_way{n}"), F.col(place)).alias("place"),
-        )
-        for n in RUNS
-        for end, place in enumerate(("place", f"end{n}"))
-    ]
-    whole = F.filter(F.array(*both), lambda r: r["place"].isNotNull())
-    return placed.select("doc", F.explode(whole).alias("run")).select("run.seed", "doc", "run.place")
-
-
 def _shared(seeds: DataFrame) -> DataFrame:
     """The seeds that several documents have, with the first and the last of these and a place in each.
 
@@ -293,6 +263,79 @@ def _matches(shared: DataFrame) -> DataFrame:
     )
 
 
+def _what_follows(seeds: DataFrame, parts: int) -> DataFrame:
+    """``seeds`` with the next ``AHEAD`` seeds of the document, each as three bytes: words up to it and 16 bits of it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc", "ascending"), ("place", "ascending")])
+        seed, doc, place = (table[c].to_numpy() for c in ("seed", "doc", "place"))
+        new = np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))  # rows can repeat
+        seed, doc, place = seed[new], doc[new], place[new]
+        step = np.zeros((len(doc) + AHEAD, 3), np.uint8)
+        gap = np.diff(place)
+        near = (doc[1:] == doc[:-1]) & (gap < 256)
+        step[1 : len(doc), 0] = np.where(near, gap, 0)
+        step[: len(doc), 1:] = seed.view(np.uint8).reshape(-1, 8)[:, 2:4]
+        ahead = np.lib.stride_tricks.sliding_window_view(step[1:].reshape(-1), 3 * AHEAD)[::3][: len(doc)]
+        ahead = ahead.reshape(-1, AHEAD, 3) * np.logical_and.accumulate(ahead[:, ::3] > 0, axis=1)[:, :, None]
+        whole = pa.FixedSizeBinaryArray.from_buffers(pa.binary(3 * AHEAD), len(doc), [None, pa.py_buffer(ahead.tobytes())])
+        return pa.table([seed, whole.cast(pa.binary()), doc, place], names=["seed", "ahead", "doc", "place"])
+
+    placed = seeds.select("seed", "doc", "place", F.pmod(F.xxhash64("doc"), F.lit(parts)).alias("part"))
+    return placed.groupBy("part").applyInArrow(run, "seed long, ahead binary, doc long, place int")
+
+
+def _longest_matches(followed: DataFrame, least_span: int) -> DataFrame:
+    """For every place, where its seed stands in other documents and most of what follows is the same.
+
+    ``x`` and ``y`` are where such a stretch begins, ``words`` is its length, ``steps`` are
+    the words from its beginning to seeds in it that are near enough to each other for a chain.
+    """
+
+    def matches(rows: pa.Table, first: int, last: int) -> pa.RecordBatch:
+        """Those of the rows from ``first`` up to ``last``."""
+        seed, doc, place = (rows[c].to_numpy() for c in ("seed", "doc", "place"))
+        ahead = np.frombuffer(b"".join(rows["ahead"].to_pylist()), np.uint8).reshape(-1, AHEAD, 3)
+        new = np.append(True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))
+        starts = np.append(np.flatnonzero(new), len(doc))
+        own = np.cumsum(new)[first:last] - 1
+        at, found = np.arange(first, last), []
+        for other in (starts[own] - 1, starts[own + 1]):  # the nearest rows of other documents
+            i, j = (v[(other >= 0) & (other < len(doc))] for v in (at, other))
+            i, j = (v[seed[i] == seed[j]] for v in (i, j))
+            same = np.logical_and.accumulate((ahead[i] == ahead[j]).all(axis=2) & (ahead[i, :, 0] > 0), axis=1)
+            upto = np.zeros((len(i), AHEAD + 1), np.int32)
+            np.cumsum(ahead[i, :, 0] * same, axis=1, out=upto[:, 1:])
+            i, j, upto = (v[upto[:, -1] + SEED >= least_span] for v in (i, j, upto))
+            found.append((doc[i], place[i], doc[j], place[j], upto))
+        *columns, upto = (np.concatenate(c) for c in zip(*found))
+        kept = np.ones(upto.shape, bool)  # the first, and the last in every ``THINNED`` words
+        kept[:, 1:-1] = upto[:, 1:-1] // THINNED != upto[:, 2:] // THINNED
+        steps = pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32), upto[kept])
+        columns = [*map(pa.array, (*columns, upto[:, -1] + np.int32(SEED))), steps]
+        return pa.RecordBatch.from_arrays(columns, names=["doc", "x", "other", "y", "words", "steps"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, first = None, 0
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            if not len(rows):
+                continue
+            # The last document's places wait for the row that follows them.
+            seed, doc = rows["seed"].to_numpy(), rows["doc"].to_numpy()
+            unlike = np.flatnonzero((seed != seed[-1]) | (doc != doc[-1]))
+            last = int(unlike[-1]) + 1 if len(unlike) else 0
+            if last > first:
+                yield matches(rows, first, last)
+            held, first = rows.slice(max(0, last - 1)), min(1, last)
+        if held is not None:
+            yield matches(held, first, len(held))
+
+    ordered = followed.repartition("seed").sortWithinPartitions("seed", "ahead", "doc", "place")
+    return ordered.mapInArrow(run, "doc long, x int, other long, y int, words int, steps array<int>")
+
+
 def _chains(matches: DataFrame, least_span: int) -> DataFrame:
     """Chains of at least ``least_span`` words in each pair of documents, with their seeds' places."""
 
@@ -322,7 +365,7 @@ def _chains(matches: DataFrame, least_span: int) -> DataFrame:
 
 def _slices(requests: DataFrame, source: DataFrame) -> DataFrame:
     """The words around each requested stretch, as hashes."""
-    schema = "chain long, side int, doc_id long, places binary, first long, words binary"
+    schema = "chain long, side int, doc long, doc_id long, places binary, first long, words binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -334,9 +377,9 @@ def _slices(requests: DataFrame, source: DataFrame) -> DataFrame:
                 places = np.frombuffer(r["places"], np.int32)
                 first = max(0, int(places[0]) - MARGIN)
                 part = words[first : int(places[-1]) + SEED + MARGIN]
-                rows.append((r["chain"], r["side"], r["doc_id"], r["places"], first, part.tobytes()))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * 6
+                rows.append((r["chain"], r["side"], r["doc"], r["doc_id"], r["places"], first, part.tobytes()))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
+            columns = zip(*rows) if rows else [[]] * 7
             names = [c.split()[0] for c in schema.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
@@ -345,7 +388,7 @@ def _slices(requests: DataFrame, source: DataFrame) -> DataFrame:
 
 def _align_pairs(pairs: DataFrame, least_words: int, identity: float) -> DataFrame:
     schema = (
-        "doc_id long, start_word long, end_word long, "
+        "doc long, doc_id long, start_word long, end_word long, "
         "other_doc_id long, other_start_word long, other_end_word long, same_words long"
     )
 
@@ -358,14 +401,30 @@ def _align_pairs(pairs: DataFrame, least_words: int, identity: float) -> DataFra
                 seeds = zip(*((np.frombuffer(s["places"], np.int32) - s["first"]).tolist() for s in (a, b)))
                 for a0, a1, b0, b1, same in shared_passages(*words, seeds, least_words, identity):
                     place = (a0 + a["first"], a1 + a["first"], b["doc_id"], b0 + b["first"], b1 + b["first"], same)
-                    rows.append((a["doc_id"], *place))
-            columns = zip(*rows) if rows else [[]] * 7
+                    rows.append((a["doc"], a["doc_id"], *place))
+            columns = zip(*rows) if rows else [[]] * 8
             names = [c.split()[0] for c in schema.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     return pairs.mapInArrow(run, schema)
 
 
+def _passages(matches: DataFrame, source: DataFrame, parts: int, least_words: int, identity: float) -> DataFrame:
+    """The passages around chains of ``matches``."""
+    matches = matches.withColumn("part", F.pmod(F.xxhash64("doc", "other"), F.lit(parts)))
+    chains = _chains(matches, min(LEAST_SPAN, least_words)).withColumn("chain", F.monotonically_increasing_id())
+    chains = save_and_read(chains, "chains")
+    requests = chains.select("chain", F.lit(0).alias("side"), "doc", F.col("xs").alias("places"))
+    requests = requests.unionAll(chains.select("chain", F.lit(1), "other", "ys"))
+    slices = _slices(requests, source)
+    side = F.struct("doc", "doc_id", "places", "first", "words")
+    pairs = slices.groupBy("chain").agg(
+        F.max(F.when(F.col("side") == 0, side)).alias("a"), F.max(F.when(F.col("side") == 1, side)).alias("b")
+    )
+    # Chains that fork can lead to the same passage.
+    return _align_pairs(pairs, least_words, identity).distinct()
+
+
 def find_repeated_passages(
     docs: DataFrame, least_words: int = 50, identity: float = 0.8, part_matches: int = 200_000
 ) -> DataFrame:
@@ -384,20 +443,17 @@ def find_repeated_passages(
     )
     with saved_meanwhile(_seeds(source), "seeds") as seeds:
         shared = save_and_read(_shared(seeds), "shared-seeds")
+    # A seed has at most two matches.
+    parts = max(1, round(2 * shared.count() / part_matches))
+    found = save_and_read(_passages(_matches(shared), source, parts, least_words, identity), "passages")
+
     # Where only two places have a seed, its documents have met.
-    with saved_meanwhile(_seed_runs(shared.where("places > 2")), "seed-runs") as runs:
-        # A seed or run has at most two matches.
-        parts = max(1, round(2 * (shared.count() + runs.count()) / part_matches))
-        part = F.pmod(F.xxhash64("doc", "other"), F.lit(parts))
-        matches = _matches(shared).unionAll(_matches(_shared(runs))).withColumn("part", part)
-        chains = _chains(matches, min(LEAST_SPAN, least_words)).withColumn("chain", F.monotonically_increasing_id())
-        chains = save_and_read(chains, "chains")
-    requests = chains.select("chain", F.lit(0).alias("side"), "doc", F.col("xs").alias("places"))
-    requests = requests.unionAll(chains.select("chain", F.lit(1), "other", "ys"))
-    slices = _slices(requests, source)
-    side = F.struct("doc_id", "places", "first", "words")
-    pairs = slices.groupBy("chain").agg(
-        F.max(F.when(F.col("side") == 0, side)).alias("a"), F.max(F.when(F.col("side") == 1, side)).alias("b")
-    )
-    # Chains that fork can lead to the same passage.
-    return _align_pairs(pairs, least_words, identity).distinct()
+    followed = _what_follows(shared.where("places > 2"), parts)
+    longest = _longest_matches(followed, min(LEAST_SPAN, least_words))
+    known = found.select("doc", "start_word", "end_word").distinct()
+    inside = (F.col("start_word") <= F.col("x")) & (F.col("end_word") >= F.col("x") + F.col("words"))
+    longer = longest.join(known, (longest["doc"] == known["doc"]) & inside, "left_anti")
+    longer = longer.select("doc", "x", "other", "y", F.explode("steps").alias("step"))
+    longer = longer.selectExpr("doc", "x + step AS x", "other", "y + step AS y")
+    more = _passages(longer, source, parts, least_words, identity)
+    return found.unionAll(more).drop("doc").distinct()

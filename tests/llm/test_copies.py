@@ -154,6 +154,21 @@ def test_passages_made_of_common_blocks_are_found(spark):
     assert {(100, 20, 245, 101, 20, 245), (101, 20, 245, 100, 20, 245)} <= found
 
 
+def test_short_passages_are_found_though_many_documents_have_their_parts(spark):
+    texts, expected = {}, set()
+    for k in range(6):
+        passage = [f"p{k}{w}" for w in random_words(800 + k, 64)]
+        for i in (2 * k, 2 * k + 1):
+            texts[i] = random_words(900 + i, 20) + passage + random_words(950 + i, 20)
+        expected |= {(2 * k, 20, 84, 2 * k + 1, 20, 84), (2 * k + 1, 20, 84, 2 * k, 20, 84)}
+        for i in range(120):  # parts too short to count
+            start = (0, 6, 13, 19)[i % 4]
+            texts[1000 * (k + 1) + i] = random_words(5000 + 200 * k + i, 10) + passage[start : start + 45]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    for rows in (docs, docs.unionAll(docs)):
+        assert {tuple(r)[:6] for r in passages.find_repeated_passages(rows).collect()} == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     copies = exact.find_copies(docs).collect()
