@@ -120,6 +120,33 @@ def symbol_day_report(messages: DataFrame) -> DataFrame:
 _BEST = "symbol string, timestamp long, best_bid double, best_ask double, spread double"
 
 
+_STANDING = "symbol string, block long, standing array<struct<side: string, venue: string, price: double>>"
+
+
+def _standing_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The prices that stand when each block begins; the last ones of blocks come by symbol and block."""
+    item = pa.struct([("side", pa.string()), ("venue", pa.string()), ("price", pa.float64())])
+    types = (pa.string(), pa.int64(), pa.list_(item))
+    place, day = None, None
+    prices: dict[tuple[str, str | None], float] = {}
+    for batch in batches:
+        found = []
+        for symbol, block, side, venue, price in zip(*(c.to_pylist() for c in batch.columns)):
+            if (symbol, block) != place:
+                place = symbol, block
+                if (symbol, block // _BLOCKS_A_DAY) != day:
+                    day = symbol, block // _BLOCKS_A_DAY
+                    prices.clear()
+                if prices:
+                    found.append((symbol, block, [{"side": s, "venue": v, "price": p} for (s, v), p in prices.items()]))
+            if price is None:
+                prices.pop((side, venue), None)
+            else:
+                prices[side, venue] = price
+        columns = list(zip(*found)) or [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["symbol", "block", "standing"])
+
+
 def _best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The best standing prices after each instant; rows come by symbol, block and time, what stood before first."""
     place, instant = None, None
@@ -146,7 +173,7 @@ def _best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     for batch in batches:
-        for symbol, block, time, bid_at, bid, ask_at, ask, side in zip(*(c.to_pylist() for c in batch.columns)):
+        for symbol, block, time, bid_at, bid, ask_at, ask, standing in zip(*(c.to_pylist() for c in batch.columns)):
             if (symbol, block) != place or time != instant:
                 close()
                 instant = time
@@ -154,10 +181,12 @@ def _best_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 place = symbol, block
                 bids.clear()
                 asks.clear()
-            if side != "ask":
+            if standing is None:
                 replace(bids, bid_at, bid)
-            if side != "bid":
                 replace(asks, ask_at, ask)
+            else:
+                for before in standing:
+                    (bids if before["side"] == "bid" else asks)[before["venue"]] = before["price"]
         yield rows()
     close()
     yield rows()
@@ -191,21 +220,11 @@ def best_quotes(messages: DataFrame) -> DataFrame:
     )
     last = rows.select("symbol", "block", "at", F.inline(sides)).groupBy("symbol", "block", "side", "venue")
     last = last.agg(F.max_by("price", "at").alias("price"))
-    until = F.lead("block").over(Window.partitionBy("symbol", "side", "venue").orderBy("block"))
-    last_today = (floor_div("block", _BLOCKS_A_DAY) + 1) * _BLOCKS_A_DAY - 1
-    stands = last.withColumn("until", F.least(until, last_today)).where("price IS NOT NULL AND until > block")
-    opening = stands.withColumn("block", F.explode(F.sequence(F.col("block") + 1, F.col("until"))))
-    opening = opening.join(rows.select("symbol", "block").distinct(), ["symbol", "block"], "left_semi").select(
-        "symbol",
-        "block",
-        "side",
-        F.col("venue").alias("bid_exchange"),
-        F.col("price").alias("bid"),
-        F.col("venue").alias("ask_exchange"),
-        F.col("price").alias("ask"),
-    )
+    # Blocks without quotes need no prices to begin with, so each block that has some gets one row.
+    by_day = last.repartition("symbol", floor_div("block", _BLOCKS_A_DAY)).sortWithinPartitions("symbol", "block")
+    opening = by_day.select("symbol", "block", "side", "venue", "price").mapInArrow(_standing_before, _STANDING)
     # What stood before has no time and so comes first in its block.
     changes = rows.unionByName(opening, allowMissingColumns=True).repartition("symbol", "block")
     ordered = changes.sortWithinPartitions("symbol", "block", "timestamp", "at")
-    columns = ("symbol", "block", "timestamp", "bid_exchange", "bid", "ask_exchange", "ask", "side")
+    columns = ("symbol", "block", "timestamp", "bid_exchange", "bid", "ask_exchange", "ask", "standing")
     return ordered.select(*columns).mapInArrow(_best_of_blocks, _BEST)

@@ -5,6 +5,7 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quotewise.operators import captures as cap
@@ -145,6 +146,16 @@ def test_standing_prices_cross_blocks_but_not_days(spark):
     assert found == expected
 
 
+def test_blocks_without_quotes_get_no_standing_prices():
+    names = ["symbol", "block", "side", "venue", "price"]
+    last = [("A", 1, "bid", "V", 1.0), ("A", 1, "ask", None, 2.0), ("A", 90, "bid", "V", None)]
+    last += [("A", 95, "bid", "N", 3.0), ("A", 96, "bid", "V", 4.0), ("B", 97, "bid", "V", 5.0)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows]) for rows in (last[:2], last[2:])]
+    found = [tuple(r.values()) for b in market._standing_before(iter(batches)) for r in b.to_pylist()]
+    bid, ask = {"side": "bid", "venue": "V", "price": 1.0}, {"side": "ask", "venue": None, "price": 2.0}
+    assert found == [("A", 90, [bid, ask]), ("A", 95, [ask])]
+
+
 def test_captures_are_found_however_old_and_repeats_change_nothing(spark):
     rng = random.Random(12)
     times = [T0_NS + rng.randrange(100) * 1300 * SECOND for _ in range(80)]
