@@ -434,7 +434,8 @@ def find_repeated_passages(
     ``start_word``, ``end_word`` (exclusive), the same for the other document, and
     ``same_words``, of which there are at least ``identity`` in proportion. A passage of 60 words or
     more is found with a probability of at least 0.9 if 85 % of its words are the same in both texts;
-    nearer to 80 %, short ones are often missed. Words carry no case or ASCII punctuation. Null, empty and short texts have no passages;
+    nearer to 80 %, short ones are often missed. So are some that are hardly longer than
+    ``least_words``, if many documents have nearly all of them. Words carry no case or ASCII punctuation. Null, empty and short texts have no passages;
     rows that repeat both id and text count as one document.
     """
     doc_id = F.col("doc_id").cast("long")
