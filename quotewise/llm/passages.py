@@ -214,6 +214,8 @@ def shared_passages(
         if x < end_a and y < end_b:
             continue
         runs = align(a, b, x, y)
+        if not len(runs):  # what follows a place is compared by a part of each hash, so a few seeds differ
+            continue
         end_a, end_b = runs[-1, :2] + runs[-1, 2]
         found += _alike(runs, least_words, identity)
     return list(dict.fromkeys(found))

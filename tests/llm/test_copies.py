@@ -169,6 +169,22 @@ def test_short_passages_are_found_though_many_documents_have_their_parts(spark):
         assert {tuple(r)[:6] for r in passages.find_repeated_passages(rows).collect()} == expected
 
 
+def test_places_that_only_seem_to_go_on_alike(spark):
+    passage, endings = random_words(20, 60), {}
+    for k in range(10_000):  # until two endings differ in all but the part of their hashes that orders places
+        ending = [f"{w}e" for w in random_words(20_000 + k, passages.SEED)]
+        for h in passages.pick_seeds(passages.word_hashes(" ".join(ending).encode()))[1]:
+            pair = endings.setdefault(int(h) >> 16 & 0xFFFF, ending), ending
+        if endings and pair[0] != pair[1]:
+            break
+    assert not set(pair[0]) & set(pair[1])
+    texts = [passage + [f"{i}between{j}" for j in range(15)] + pair[i % 2] for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = passages.find_repeated_passages(docs).collect()
+    assert {r.doc_id for r in found} == set(range(12))
+    assert {(r.start_word, r.end_word, r.other_start_word, r.other_end_word) for r in found} == {(0, 60, 0, 60)}
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     copies = exact.find_copies(docs).collect()
