@@ -287,21 +287,27 @@ def _what_follows(seeds: DataFrame, parts: int) -> DataFrame:
     return placed.groupBy("part").applyInArrow(run, "seed long, ahead binary, doc long, place int")
 
 
-def _longest_matches(followed: DataFrame, least_span: int) -> DataFrame:
+def _longest_matches(followed: DataFrame, least_words: int) -> DataFrame:
     """For every place, where its seed stands in other documents and most of what follows is the same.
 
     ``x`` and ``y`` are where such a stretch begins, ``words`` is its length, ``steps`` are
     the words from its beginning to seeds in it that are near enough to each other for a chain.
+    A text that says a few words over and over goes on alike from each of them. Of such
+    places, the first and the last in every ``least_words`` are compared, so no passage fits between them.
     """
 
+    least_span = min(LEAST_SPAN, least_words)
+
     def matches(rows: pa.Table, first: int, last: int) -> pa.RecordBatch:
         """Those of the rows from ``first`` up to ``last``."""
         seed, doc, place = (rows[c].to_numpy() for c in ("seed", "doc", "place"))
         ahead = np.frombuffer(b"".join(rows["ahead"].to_pylist()), np.uint8).reshape(-1, AHEAD, 3)
         new = np.append(True, (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))
         starts = np.append(np.flatnonzero(new), len(doc))
-        own = np.cumsum(new)[first:last] - 1
-        at, found = np.arange(first, last), []
+        edge = np.append(new, True)
+        edge[1:-1] |= (ahead[1:] != ahead[:-1]).any(axis=(1, 2)) | (place[1:] // least_words != place[:-1] // least_words)
+        at, found = np.flatnonzero((edge[:-1] | edge[1:])[first:last]) + first, []
+        own = np.cumsum(new)[at] - 1
         for other in (starts[own] - 1, starts[own + 1]):  # the nearest rows of other documents
             i, j = (v[(other >= 0) & (other < len(doc))] for v in (at, other))
             i, j = (v[seed[i] == seed[j]] for v in (i, j))
@@ -452,7 +458,7 @@ def find_repeated_passages(
 
     # Where only two places have a seed, its documents have met.
     followed = _what_follows(shared.where("places > 2"), parts)
-    longest = _longest_matches(followed, min(LEAST_SPAN, least_words))
+    longest = _longest_matches(followed, least_words)
     known = found.select("doc", "start_word", "end_word").distinct()
     inside = (F.col("start_word") <= F.col("x")) & (F.col("end_word") >= F.col("x") + F.col("words"))
     longer = longest.join(known, (longest["doc"] == known["doc"]) & inside, "left_anti")

@@ -169,6 +169,20 @@ def test_short_passages_are_found_though_many_documents_have_their_parts(spark):
         assert {tuple(r)[:6] for r in passages.find_repeated_passages(rows).collect()} == expected
 
 
+def test_two_words_said_over_and_over_are_compared_a_few_times(spark):
+    pairs = ([f"on{i}", f"and{i}"] for i in range(100))
+    pair = next(p for p in pairs if len(passages.pick_seeds(passages.word_hashes(" ".join(p * 3).encode()))[0]) == 1)
+    lengths = {i: 600 if i % 4 == 0 else 120 for i in range(20)}
+    texts = {i: random_words(30_000 + i, 20) + pair * (n // 2) + random_words(31_000 + i, 20) for i, n in lengths.items()}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    rows, covered = passages.find_repeated_passages(docs).collect(), defaultdict(set)
+    for r in rows:
+        covered[r.doc_id].update(range(r.start_word, r.end_word))
+    assert all(covered[i] >= set(range(20, 20 + n)) for i, n in lengths.items())
+    # Two neighbours, and for each at most two places in 50 words, besides those near the end.
+    assert max(Counter(r.doc_id for r in rows).values()) <= 2 * (2 * 600 // 50 + 10)
+
+
 def test_places_that_only_seem_to_go_on_alike(spark):
     passage, endings = random_words(20, 60), {}
     for k in range(10_000):  # until two endings differ in all but the part of their hashes that orders places
