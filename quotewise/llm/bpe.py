@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -27,6 +26,8 @@ from quotewise.llm.common import text_or_empty
 #: How a text is split into words before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GAP, GONE = -1, -2
+#: So many words are merged at a time. Their places then fit in the processor's cache.
+PART = 2_000
 
 
 def read_ranks(rank_file: str) -> bytes:
@@ -56,34 +57,34 @@ class MergeReplay:
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """The token ids of each word."""
-        words = dict.fromkeys(words)
-        done = {word: [self.ranks[word]] for word in words if word in self.ranks}
-        new = [word for word in words if word not in done]
-        ids = self._replay(new)
-        start = 1
-        for word in new:
-            end = start + len(word)
-            done[word] = [i for i in ids[start:end] if i != GONE]
-            start = end + 1
-        return done
-
-    def _index(self, data: np.ndarray, gaps: np.ndarray) -> dict[int, list[int]]:
-        """For each merge, the places where it applies to single bytes, in order."""
-        found = self.byte_merges[(data[:-1].astype(np.int64) << 8) | data[1:]]
-        found[gaps[:-1] | gaps[1:]] = -1
+        words = list(dict.fromkeys(words))
+        return dict(zip(words, self.encode_each(words)))
+
+    def encode_each(self, words: list[bytes]) -> Iterator[list[int]]:
+        """The token ids of each of the distinct ``words``, in their order."""
+        known = list(map(self.ranks.get, words))
+        new = [word for word, rank in zip(words, known) if rank is None]
+        merged = chain.from_iterable(self._replay(new[at : at + PART]) for at in range(0, len(new), PART))
+        return (next(merged) if rank is None else [rank] for rank in known)
+
+    def _index(self, found: np.ndarray) -> dict[int, list[int]]:
+        """For each merge in ``found``, the places where it applies, in order."""
         places = np.flatnonzero(found >= 0)
-        ranks = found[places]
-        order = np.argsort(ranks, kind="stable")
-        ranks, first = np.unique(ranks[order], return_index=True)
-        return dict(zip(ranks.tolist(), [part.tolist() for part in np.split(places[order], first[1:])]))
+        places = places[np.argsort(found[places], kind="stable")]
+        ranks, first = np.unique(found[places], return_index=True)
+        places, first = places.tolist(), first.tolist()
+        return {rank: places[a:b] for rank, a, b in zip(ranks.tolist(), first, [*first[1:], len(places)])}
 
-    def _replay(self, words: list[bytes]) -> list[int]:
-        """The bytes of ``words``, each after a ``GAP``, with every merge applied; merged places are ``GONE``."""
+    def _replay(self, words: list[bytes]) -> Iterator[list[int]]:
+        """The ids that are left of each word once every merge is applied."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         data = np.frombuffer(b"\0" + b"".join([word + b"\0" for word in words]), np.uint8)
         gaps = np.zeros(len(data), bool)
         gaps[0], gaps[np.cumsum(lengths + 1)] = True, True
-        index = self._index(data, gaps)
+        found = self.byte_merges[(data[:-1].astype(np.int64) << 8) | data[1:]]
+        found[gaps[:-1] | gaps[1:]] = -1
+        index = self._index(found)
+        applies = [*found.tolist(), None]  # the merge of each place with the next one
         ids = np.where(gaps, GAP, self.byte_ids[data]).tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         merged, shift = self.merges.get, self.shift  # pairs with a GAP are negative and so never found
@@ -96,13 +97,14 @@ class MergeReplay:
                 if i < hold_until:
                     held.append(i)
                     continue
-                j = after[i]
-                if merged((ids[i] << shift) | ids[j]) != rank:
+                if applies[i] != rank:
                     continue  # an earlier merge took one of the two
-                ids[i], ids[j] = rank, GONE
+                j = after[i]
+                ids[i], ids[j], applies[j] = rank, GONE, None
                 h, k = before[i], after[j]
                 after[i], before[k] = k, i
-                for new, left in (merged((ids[h] << shift) | rank), h), (merged((rank << shift) | ids[k]), i):
+                for left, pair in (h, (ids[h] << shift) | rank), (i, (rank << shift) | ids[k]):
+                    applies[left] = new = merged(pair)
                     if new is None:
                         continue
                     if new in index:
@@ -115,7 +117,10 @@ class MergeReplay:
             if held:
                 index.setdefault(rank, []).extend(held)
                 heappush(waiting, rank)
-        return ids
+        start = 1
+        for length in lengths.tolist():
+            yield [i for i in ids[start : start + length] if i != GONE]
+            start += length + 1
 
 
 class WordIds(dict):
@@ -123,19 +128,22 @@ class WordIds(dict):
 
     def __init__(self, content: bytes, digests: bool, most: int = 300_000):
         self.replay, self.digests, self.most = MergeReplay(content), digests, most
+        #: Words met again since the memory was last full.
+        self.repeated: set[str] = set()
 
     def learn(self, texts: list[list[str]]) -> None:
-        """Merge the new words of ``texts`` together. A full memory keeps the words that they repeat."""
+        """Merge the new words of ``texts`` together. A full memory keeps the words that came more than once."""
         if len(self) > self.most:
-            counts = Counter(chain.from_iterable(texts))
-            kept = {word: self[word] for word, count in counts.items() if count > 1 and word in self}
+            kept = {word: self[word] for word in self.repeated}
             self.clear()
             self.update(kept)
-        new = {word: word.encode() for words in texts for word in words if word not in self}
-        found, tokens = self.replay.encode_words(new.values()), self.replay.tokens
-        for word, data in new.items():
-            ids = found[data]
-            self[word] = ",".join(map(str, ids)) if self.digests else ids, b"".join([tokens[i] for i in ids])
+            self.repeated.clear()
+        words = set(chain.from_iterable(texts))
+        new = list(words.difference(self))
+        self.repeated |= words.difference(new)
+        token = self.replay.tokens.__getitem__
+        for word, ids in zip(new, self.replay.encode_each([word.encode() for word in new])):
+            self[word] = ",".join(map(str, ids)) if self.digests else ids, b"".join(map(token, ids))
 
 
 @functools.lru_cache(maxsize=2)

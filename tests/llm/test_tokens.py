@@ -39,6 +39,14 @@ def test_a_full_memory_keeps_repeated_words(encoding):
         assert len(known) < 100
 
 
+def test_a_full_memory_keeps_words_that_came_back_in_later_texts():
+    known = bpe.WordIds(bpe.read_ranks(RANKS), digests=False, most=50)
+    for start in 0, 30:
+        known.learn([[" seldom", *[f" word{i}" for i in range(start, start + 30)]]])
+    known.learn([[" new"]])
+    assert set(known) == {" seldom", " new"}
+
+
 def test_texts_come_back_from_their_ids(spark, encoding):
     docs = odd_documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
